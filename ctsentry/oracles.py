@@ -1,0 +1,9 @@
+"""DuckDB SQL that states what each query returns, over the stored tables
+registered as views under their own names. Used by the test-suite to check
+the Spark jobs on small tables."""
+
+from __future__ import annotations
+
+
+def all_oracles() -> dict[str, str]:
+    return {}
