@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ctsentry.operators import campaigns, prefilter, reports, triage
+from ctsentry.operators import campaigns, prefilter, reports, silver, triage
 from ctsentry.plans import pipeline
 from ctsentry.session import checkpoint_dir
 from ctsentry.sources import tables
@@ -58,3 +58,14 @@ def run_certificate_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_prefilter_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     alerts = pipeline.alerts_from_tables(spark, tables_dir)
     return prefilter.prefilter_misses(alerts, tables.brands(spark, tables_dir))
+
+
+def run_silver_cross_batch_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names stored more than once when each staged file is its own micro-batch.
+
+    The silver stream deduplicates per staged file, so its rows equal the
+    per-file deduplication of all staged lines computed here in one batch.
+    """
+    per_file = silver.silver_rows(pipeline.raw_from_tables(spark, tables_dir),
+                                  batch_keys=["file_name"])
+    return reports.silver_cross_batch_duplicates(per_file)

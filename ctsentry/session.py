@@ -8,6 +8,7 @@ gets a private folder of its own.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
@@ -59,3 +60,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def pickle_by_value(*module_names: str) -> None:
+    """Serialise functions of these modules by value into Python tasks.
+
+    Executors then need only PySpark, not this package on their path, to run
+    the Arrow-batch functions the jobs define (certificate parsing and the like).
+    """
+    from pyspark import cloudpickle
+
+    for name in module_names:
+        module = sys.modules.get(name)
+        if module is not None:
+            cloudpickle.register_pickle_by_value(module)
