@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ctsentry import schemas
+from ctsentry.operators.scoring import SCORING_CTES
 from ctsentry.config import (CONFIRMED_SEVERITIES, DEFAULT_ROLE, DEFAULT_TLP, MASKED_FINGERPRINT,
                              PRIVILEGED_ROLES, TLP_LEVELS)
 
@@ -68,3 +69,21 @@ def partner_export(alerts: DataFrame, path: str, level=DEFAULT_TLP) -> DataFrame
     feed = tlp_label(ioc_feed(alerts, DEFAULT_ROLE), level)
     feed.write.mode("errorifexists").parquet(path)
     return alerts.sparkSession.read.parquet(path)
+
+
+# Reference SQL (DuckDB) for the partner role.
+MASKED_ALERTS_SQL = f"""WITH {SCORING_CTES}
+SELECT domain, brand_name, '{MASKED_FINGERPRINT}' AS cert_sha256, severity, threat_score
+FROM alert_rows"""
+
+VISIBLE_ALERTS_SQL = f"""WITH {SCORING_CTES}
+SELECT domain, brand_name, cert_sha256, severity, threat_score, seen_at FROM alert_rows
+WHERE severity IN ('CRITICAL', 'HIGH')"""
+
+IOC_FEED_SQL = f"""WITH {SCORING_CTES}
+SELECT domain, brand_name, attack_type, threat_score, severity, seen_at FROM alert_rows
+WHERE severity IN ('CRITICAL', 'HIGH')"""
+
+TLP_LABELLED_FEED_SQL = f"""WITH {SCORING_CTES}
+SELECT domain, brand_name, attack_type, threat_score, severity, seen_at, '{DEFAULT_TLP}' AS tlp
+FROM alert_rows WHERE severity IN ('CRITICAL', 'HIGH')"""

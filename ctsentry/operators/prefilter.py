@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from ctsentry.config import DEFAULT_SETTINGS, PrefilterConfig, Settings
 from ctsentry.functions import text
 from ctsentry.functions.dimensions import collect_bounded
+from ctsentry.functions.sqltext import levenshtein_sql
+from ctsentry.operators.scoring import SCORING_CTES
 
 
 def prefilter_tokens(brands: DataFrame) -> DataFrame:
@@ -84,3 +86,30 @@ def prefilter_misses(alerts: DataFrame, brands: DataFrame,
                                        F.lit(False)))
     return (missed.groupBy("domain", "brand_name")
                   .agg(F.max("threat_score").cast("int").alias("threat_score")))
+
+
+# Reference SQL (DuckDB).
+PREFILTER_TOKENS_SQL = """
+SELECT DISTINCT replace(replace(k, '-', ''), '_', '') AS token
+FROM (SELECT unnest(keywords) AS k FROM brands)"""
+
+
+def _norm_sql(x: str) -> str:
+    return (f"replace(replace(replace(translate(lower({x}), '0134578', 'oleastb'), 'rn', 'm'), "
+            f"'-', ''), '_', '')")
+
+
+def _passes_sql(name: str) -> str:
+    d = f"ltrim(lower({name}), '*.')"
+    label = f"CASE WHEN contains({d}, '.') THEN split_part({d}, '.', -2) ELSE {d} END"
+    return (f"(EXISTS (SELECT 1 FROM prefilter_tokens t WHERE contains({d}, t.token) "
+            f"OR contains({_norm_sql(d)}, t.token)) "
+            f"OR EXISTS (SELECT 1 FROM prefilter_tokens t WHERE length(t.token) >= 6 AND "
+            f"{levenshtein_sql(_norm_sql(label), 't.token')} <= 2))")
+
+
+PREFILTER_MISSES_SQL = f"""WITH {SCORING_CTES},
+prefilter_tokens AS ({PREFILTER_TOKENS_SQL})
+SELECT domain, brand_name, max(threat_score) AS threat_score
+FROM alert_rows WHERE NOT {_passes_sql('domain')}
+GROUP BY domain, brand_name"""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from ctsentry import schemas
 from ctsentry.functions.ranking import top_k
 from ctsentry.functions.timeconv import ntz_to_epoch_seconds
+from ctsentry.operators.scoring import SCORING_CTES
+from ctsentry.operators.silver import SILVER_CTES
 
 
 def alerts_daily_by_brand(alerts: DataFrame) -> DataFrame:
@@ -131,3 +133,56 @@ def domain_search(silver: DataFrame, text: str = "kestrelpay",
         if "seen_date" in silver.columns:
             cond = cond & (F.col("seen_date") <= end)
     return silver.filter(cond).select(*schemas.SILVER_COLUMNS)
+
+
+# Reference SQL (DuckDB).
+ALERTS_DAILY_BY_BRAND_SQL = f"""WITH {SCORING_CTES}
+SELECT CAST(seen_at AS DATE) AS seen_day, brand_name, attack_type, severity,
+       count(*) AS alert_rows, count(DISTINCT domain) AS domains,
+       count(DISTINCT cert_sha256) AS certificates
+FROM alert_rows GROUP BY ALL"""
+
+DOMAIN_HISTORY_SQL = f"""WITH {SILVER_CTES}
+SELECT domain, min(seen_at) AS first_seen, max(seen_at) AS last_seen,
+       count(DISTINCT cert_sha256) AS certificates, count(DISTINCT ct_log) AS logs,
+       count(*) AS silver_rows, coalesce(bool_or(is_wildcard), false) AS ever_wildcard
+FROM silver_rows GROUP BY domain"""
+
+ISSUER_ABUSE_SQL = f"""WITH {SCORING_CTES},
+latest AS (
+  SELECT * FROM alert_rows
+  QUALIFY row_number() OVER (PARTITION BY domain, brand_name
+                             ORDER BY seen_at DESC NULLS FIRST, cert_sha256 ASC NULLS LAST) = 1
+)
+SELECT issuer, count(*) AS alerts, count(DISTINCT domain) AS domains,
+       count(DISTINCT brand_name) AS brands, count_if(severity = 'CRITICAL') AS critical,
+       max(threat_score) AS max_score
+FROM latest GROUP BY issuer"""
+
+NEW_ALERT_DOMAINS_SQL = f"""WITH {SCORING_CTES}
+SELECT domain, brand_name, min(seen_at) AS first_seen, max(threat_score) AS max_score,
+       count(DISTINCT cert_sha256) AS certificates
+FROM alert_rows GROUP BY domain, brand_name
+HAVING min(seen_at) >= TIMESTAMP '2026-09-24 00:00:00'"""
+
+TOP_ALERT_DOMAINS_SQL = f"""WITH {SCORING_CTES}
+SELECT domain, certificates, max_score,
+       CAST(row_number() OVER (ORDER BY certificates DESC, max_score DESC, domain) AS INTEGER)
+         AS domain_rank
+FROM (SELECT domain, count(DISTINCT cert_sha256) AS certificates, max(threat_score) AS max_score
+      FROM alert_rows GROUP BY domain)
+QUALIFY domain_rank <= 20"""
+
+CROSS_BATCH_DUPLICATES_SQL = f"""WITH {SILVER_CTES},
+per_file AS (
+  SELECT * FROM folded_names
+  QUALIFY row_number() OVER (PARTITION BY file_name, cert_sha256, domain
+                             ORDER BY seen_at ASC NULLS LAST, is_wildcard DESC,
+                                      ct_log ASC NULLS LAST) = 1
+)
+SELECT cert_sha256, domain, count(*) AS copies, count(DISTINCT file_name) AS files,
+       coalesce(CAST(epoch(max(seen_at)) - epoch(min(seen_at)) AS BIGINT), 0) AS seen_spread_s
+FROM per_file GROUP BY cert_sha256, domain HAVING count(*) > 1"""
+
+DOMAIN_SEARCH_SQL = f"""WITH {SILVER_CTES}
+SELECT * FROM silver_rows WHERE contains(domain, 'kestrelpay')"""

@@ -18,6 +18,9 @@ from ctsentry.config import DEFAULT_SETTINGS, ScoringConfig, Settings
 from ctsentry.functions import text
 from ctsentry.functions.dimensions import collect_bounded, struct_array_literal
 from ctsentry.functions.similarity import edit_distance, jaro_winkler
+from ctsentry.functions.sqltext import jaro_winkler_sql, levenshtein_sql
+from ctsentry.operators.silver import SILVER_CTES
+from ctsentry.operators.whitelist import LEGIT_CTES
 
 
 def brand_literal(brands: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Column:
@@ -151,3 +154,83 @@ def alerts(kept: DataFrame, brands: DataFrame, terms: DataFrame,
         F.col("jw_sim").cast("int").alias("jw_sim"),
         "attack_type", "threat_score", "severity",
         stamp.alias("scored_at"), *extra)
+
+
+# Reference SQL (DuckDB) for scoring, with the default configuration's weights.
+def _scoring_ctes(cfg: ScoringConfig = DEFAULT_SETTINGS.scoring) -> str:
+    def pts(cond, value):
+        return f"CASE WHEN {cond} THEN {value} ELSE 0 END"
+
+    return f"""{SILVER_CTES},{LEGIT_CTES},
+brand_pair_rows AS (
+  SELECT k.cert_sha256, k.domain, k.registered_sld, k.sld_norm, k.tld, k.issuer, k.seen_at,
+         k.not_before, b.brand_name, b.brand_token
+  FROM kept_rows k CROSS JOIN brands b
+),
+pair_features AS (
+  SELECT *,
+    contains(replace(domain, '-', ''), brand_token) AS contains_brand,
+    EXISTS (SELECT 1 FROM combo_terms t WHERE contains(domain, t.term)) AS has_combo_term,
+    sld_norm <> registered_sld AS folded,
+    {levenshtein_sql('sld_norm', 'brand_token')} AS edit_dist,
+    {jaro_winkler_sql('sld_norm', 'brand_token')} AS jw_sim
+  FROM brand_pair_rows
+),
+pair_scores AS (
+  SELECT *, CAST(least({cfg.score_cap},
+      {pts('contains_brand', cfg.contains_brand_points)}
+    + {pts('has_combo_term', cfg.combo_term_points)}
+    + {pts(f'edit_dist BETWEEN 1 AND {cfg.typo_max_dist}',
+           f'{cfg.typo_base_points} - {cfg.typo_step_points} * edit_dist')}
+    + {pts(f'folded AND edit_dist <= {cfg.homoglyph_max_dist}', cfg.homoglyph_points)}
+    + {pts(f'jw_sim >= {cfg.similarity_min}', cfg.similarity_points)}) AS INTEGER) AS threat_score
+  FROM pair_features
+),
+scored_pairs AS (
+  SELECT *,
+    CASE WHEN contains_brand AND has_combo_term THEN 'COMBOSQUATTING'
+         WHEN contains_brand THEN 'BRAND_ABUSE'
+         WHEN edit_dist BETWEEN 1 AND {cfg.typo_max_dist} THEN 'TYPOSQUATTING'
+         WHEN folded AND edit_dist = 0 THEN 'HOMOGLYPH'
+         ELSE 'FUZZY_MATCH' END AS attack_type,
+    CASE WHEN threat_score >= {cfg.critical_min_score} THEN 'CRITICAL'
+         WHEN threat_score >= {cfg.high_min_score} THEN 'HIGH' ELSE 'MEDIUM' END AS severity
+  FROM pair_scores
+),
+alert_rows AS (
+  SELECT domain, brand_name, cert_sha256, issuer, seen_at, not_before, tld, edit_dist, jw_sim,
+         attack_type, threat_score, severity
+  FROM scored_pairs
+  WHERE (contains_brand OR edit_dist <= {cfg.typo_max_dist} OR jw_sim >= {cfg.similarity_min})
+    AND threat_score >= {cfg.alert_min_score}
+)"""
+
+
+SCORING_CTES = _scoring_ctes()
+
+BRAND_PAIRS_SQL = f"""WITH {SCORING_CTES}
+SELECT cert_sha256, domain, registered_sld, sld_norm, brand_name, brand_token
+FROM brand_pair_rows"""
+
+PAIR_EDIT_DISTANCE_SQL = f"""WITH {SCORING_CTES}
+SELECT cert_sha256, domain, brand_name, edit_dist FROM pair_features"""
+
+PAIR_JARO_WINKLER_SQL = f"""WITH {SCORING_CTES}
+SELECT cert_sha256, domain, brand_name, jw_sim FROM pair_features"""
+
+PAIR_CONTAINS_BRAND_SQL = f"""WITH {SCORING_CTES}
+SELECT cert_sha256, domain, brand_name, contains_brand FROM pair_features"""
+
+COMBO_TERM_FLAG_SQL = f"""WITH {SCORING_CTES}
+SELECT cert_sha256, domain,
+       EXISTS (SELECT 1 FROM combo_terms t WHERE contains(domain, t.term)) AS has_combo_term
+FROM kept_rows"""
+
+ATTACK_TYPE_SQL = f"""WITH {SCORING_CTES}
+SELECT cert_sha256, domain, brand_name, attack_type FROM scored_pairs"""
+
+THREAT_SCORE_SQL = f"""WITH {SCORING_CTES}
+SELECT cert_sha256, domain, brand_name, threat_score FROM scored_pairs"""
+
+SEVERITY_SQL = f"""WITH {SCORING_CTES}
+SELECT cert_sha256, domain, brand_name, threat_score, severity FROM scored_pairs"""

@@ -167,3 +167,86 @@ def raw_quarantine(lines: DataFrame) -> DataFrame:
                .when(F.coalesce(F.size(names), F.lit(0)) <= 0, F.lit("no_names")))
     return (lines.select("file_name", "line", reason.alias("reason"))
                  .filter(F.col("reason").isNotNull()))
+
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what the
+# silver jobs return. The CTEs compose: later modules extend them.
+def _number_sql(path: str) -> str:
+    return (f"CASE WHEN json_type(j, '{path}') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') "
+            f"THEN make_timestamp(CAST(floor(CAST(json_extract(j, '{path}') AS DOUBLE) + 0.5) "
+            f"AS BIGINT) * 1000000) END")
+
+
+def _string_sql(path: str) -> str:
+    return (f"CASE WHEN json_type(j, '{path}') = 'VARCHAR' "
+            f"THEN json_extract_string(j, '{path}') END")
+
+
+SILVER_CTES = f"""
+raw_lines AS (
+  SELECT file_name, trim(line) AS j FROM staged_lines
+  WHERE trim(line) <> '' AND json_valid(trim(line))
+),
+message_fields AS (
+  SELECT file_name,
+    {_string_sql(SHA256_PATH)} AS cert_sha256,
+    {_string_sql(ISSUER_O_PATH)} AS issuer,
+    {_number_sql(NOT_BEFORE_PATH)} AS not_before,
+    {_number_sql(NOT_AFTER_PATH)} AS not_after,
+    {_number_sql(SEEN_PATH)} AS seen_at,
+    {_string_sql(LOG_NAME_PATH)} AS ct_log,
+    CASE WHEN json_type(j, '{DOMAINS_PATH}') = 'ARRAY'
+         THEN json_extract_string(j, '{DOMAINS_PATH}[*]') END AS names
+  FROM raw_lines
+),
+exploded_names AS (
+  SELECT file_name, cert_sha256, issuer, not_before, not_after, seen_at, ct_log,
+         lower(unnest(names)) AS raw_domain
+  FROM message_fields
+),
+name_parts AS (
+  SELECT *, ltrim(raw_domain, '*.') AS domain, starts_with(raw_domain, '*.') AS is_wildcard,
+         split_part(ltrim(raw_domain, '*.'), '.', -2) AS registered_sld,
+         split_part(raw_domain, '.', -1) AS tld
+  FROM exploded_names
+),
+folded_names AS (
+  SELECT *, replace(translate(registered_sld, '0134578', 'oleastb'), 'rn', 'm') AS sld_norm
+  FROM name_parts
+),
+silver_rows AS (
+  SELECT cert_sha256, domain, registered_sld, tld, sld_norm, is_wildcard, issuer,
+         not_before, not_after, seen_at, ct_log
+  FROM folded_names
+  QUALIFY row_number() OVER (PARTITION BY cert_sha256, domain
+                             ORDER BY seen_at ASC NULLS LAST, is_wildcard DESC,
+                                      ct_log ASC NULLS LAST) = 1
+)"""
+
+EXTRACT_FIELDS_SQL = f"""WITH {SILVER_CTES}
+SELECT file_name, cert_sha256, issuer, not_before, not_after, seen_at, ct_log
+FROM message_fields"""
+
+EXPLODED_DOMAINS_SQL = f"""WITH {SILVER_CTES}
+SELECT file_name, cert_sha256, raw_domain, seen_at, ct_log FROM exploded_names"""
+
+DOMAIN_PARTS_SQL = f"""WITH {SILVER_CTES}
+SELECT file_name, cert_sha256, raw_domain, domain, is_wildcard, registered_sld, tld
+FROM name_parts"""
+
+HOMOGLYPH_FOLD_SQL = f"""WITH {SILVER_CTES}
+SELECT file_name, cert_sha256, domain, registered_sld, sld_norm FROM folded_names"""
+
+SILVER_ROWS_SQL = f"""WITH {SILVER_CTES}
+SELECT * FROM silver_rows"""
+
+QUARANTINED_LINES_SQL = f"""
+SELECT file_name, line, reason FROM (
+  SELECT file_name, line,
+    CASE WHEN trim(line) = '' OR NOT json_valid(trim(line)) THEN 'invalid_json'
+         WHEN json_type(trim(line)) <> 'OBJECT' THEN 'not_object'
+         WHEN coalesce(json_type(trim(line), '{DOMAINS_PATH}'), '') <> 'ARRAY'
+              OR json_array_length(trim(line), '{DOMAINS_PATH}') = 0 THEN 'no_names'
+    END AS reason
+  FROM staged_lines)
+WHERE reason IS NOT NULL"""

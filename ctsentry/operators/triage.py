@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ctsentry import schemas
 from ctsentry.functions.ranking import first_per_key, global_rank
+from ctsentry.operators.scoring import SCORING_CTES
 
 
 def latest_order() -> list[Column]:
@@ -31,3 +32,21 @@ def triage(alerts: DataFrame) -> DataFrame:
     with its 1-based ``queue_rank``. No limit."""
     latest = latest_alerts(alerts).select(*schemas.TRIAGE_COLUMNS)
     return global_rank(latest, queue_order(), "queue_rank")
+
+
+# Reference SQL (DuckDB).
+LATEST_ALERTS_SQL = f"""WITH {SCORING_CTES}
+SELECT * FROM alert_rows
+QUALIFY row_number() OVER (PARTITION BY domain, brand_name
+                           ORDER BY seen_at DESC NULLS FIRST, cert_sha256 ASC NULLS LAST) = 1"""
+
+TRIAGE_QUEUE_SQL = f"""WITH {SCORING_CTES},
+latest AS (
+  SELECT * FROM alert_rows
+  QUALIFY row_number() OVER (PARTITION BY domain, brand_name
+                             ORDER BY seen_at DESC NULLS FIRST, cert_sha256 ASC NULLS LAST) = 1
+)
+SELECT severity, attack_type, domain, brand_name, threat_score, issuer, seen_at,
+       row_number() OVER (ORDER BY threat_score DESC, seen_at DESC NULLS FIRST,
+                                   domain ASC, brand_name ASC) AS queue_rank
+FROM latest"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ctsentry.config import DEFAULT_SETTINGS, Settings
 from ctsentry.functions.dimensions import collect_bounded, maybe_broadcast
+from ctsentry.operators.silver import SILVER_CTES
 
 
 def legit_domains(brands: DataFrame) -> DataFrame:
@@ -85,3 +86,30 @@ def whitelist_hits(rows: DataFrame, legit: DataFrame,
                    .select("brand_name", "legit_domain",
                            F.coalesce("suppressed", F.lit(0)).cast("bigint").alias("suppressed"),
                            F.coalesce("domains", F.lit(0)).cast("bigint").alias("domains")))
+
+
+# Reference SQL (DuckDB): the theta form of the anti-join, as the rule reads.
+LEGIT_CTES = """
+legit AS (SELECT brand_name, unnest(legit_domains) AS legit_domain FROM brands),
+kept_rows AS (
+  SELECT s.* FROM silver_rows s
+  WHERE NOT EXISTS (SELECT 1 FROM legit l
+                    WHERE s.domain = l.legit_domain OR ends_with(s.domain, '.' || l.legit_domain))
+)"""
+
+LEGIT_DOMAINS_SQL = "SELECT brand_name, unnest(legit_domains) AS legit_domain FROM brands"
+
+
+def _with_silver(body: str) -> str:
+    return f"WITH {SILVER_CTES},{LEGIT_CTES}\n{body}"
+
+
+KEPT_SILVER_SQL = _with_silver("SELECT * FROM kept_rows")
+
+WHITELIST_HITS_SQL = _with_silver("""
+SELECT e.brand_name, e.legit_domain,
+       count(s.domain) AS suppressed, count(DISTINCT s.domain) AS domains
+FROM (SELECT DISTINCT brand_name, legit_domain FROM legit) e
+LEFT JOIN silver_rows s
+  ON s.domain = e.legit_domain OR ends_with(s.domain, '.' || e.legit_domain)
+GROUP BY e.brand_name, e.legit_domain""")
