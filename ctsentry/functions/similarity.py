@@ -26,67 +26,140 @@ def _jaro_winkler_sql(s: str, u: str) -> str:
     0.1) applies only when Jaro exceeds 0.7. With ``N = m*m*(a+b) + (m-t)*a*b``
     and ``D = 3*a*b*m`` (so Jaro = N / D) the result is
     ``10*(N*(10-p) + p*D) div D`` above 0.7 and ``100*N div D`` otherwise.
+
+    Matched positions of ``u`` are kept as a bit mask when ``u`` has at most 62
+    characters (brand tokens always do) and as a boolean array otherwise.
+    Intermediate values are bound once with ``transform(array(x), v -> ...)``.
     """
     a = f"char_length({s})"
     b = f"char_length({u})"
     w = f"greatest(0, cast(div(greatest({a}, {b}), 2) AS int) - 1)"
-    # Candidate positions j of u (0-based) for position i of s.
     lo = f"greatest(0, i - {w})"
     hi = f"least({b} - 1, i + {w})"
-    pick = (
-        f"array_min(filter(CASE WHEN {lo} <= {hi} THEN sequence({lo}, {hi}) "
-        f"ELSE array() END, j -> substring({u}, j + 1, 1) = substring({s}, i + 1, 1) "
-        f"AND NOT element_at(acc.used, j + 1)))"
+    window = f"CASE WHEN {lo} <= {hi} THEN sequence({lo}, {hi}) ELSE array() END"
+    same = f"substring({u}, j + 1, 1) = substring({s}, i + 1, 1)"
+    # Bit-mask state: used is a bigint, bit k set when u[k] is matched.
+    pick_bits = f"array_min(filter({window}, j -> {same} AND (shiftright(acc.used, j) & 1) = 0))"
+    step_bits = (
+        f"element_at(transform(array({pick_bits}), j -> named_struct("
+        f"'used', CASE WHEN j IS NULL THEN acc.used ELSE acc.used | shiftleft(1L, j) END, "
+        f"'sm', CASE WHEN j IS NULL THEN acc.sm ELSE concat(acc.sm, substring({s}, i + 1, 1)) END"
+        f")), 1)"
+    )
+    state_bits = (
+        f"aggregate(sequence(0, {a} - 1), named_struct('used', 0L, 'sm', ''), "
+        f"(acc, i) -> {step_bits})"
     )
-    step = (
-        f"element_at(transform(array({pick}), j -> named_struct("
+    um_bits = (
+        f"array_join(transform(filter(sequence(0, {b} - 1), "
+        f"k -> (shiftright(st0.used, k) & 1) = 1), k -> substring({u}, k + 1, 1)), '')"
+    )
+    # Array state for long second strings.
+    pick_arr = (f"array_min(filter({window}, j -> {same} "
+                f"AND NOT element_at(acc.used, j + 1)))")
+    step_arr = (
+        f"element_at(transform(array({pick_arr}), j -> named_struct("
         f"'used', CASE WHEN j IS NULL THEN acc.used "
         f"ELSE transform(acc.used, (x, k) -> x OR k = j) END, "
         f"'sm', CASE WHEN j IS NULL THEN acc.sm ELSE concat(acc.sm, substring({s}, i + 1, 1)) END"
         f")), 1)"
     )
-    state = (
+    state_arr = (
         f"aggregate(sequence(0, {a} - 1), "
-        f"named_struct('used', array_repeat(false, {b}), 'sm', ''), (acc, i) -> {step})"
+        f"named_struct('used', array_repeat(false, {b}), 'sm', ''), (acc, i) -> {step_arr})"
     )
-    # st: the matching state; derived values are computed from it once.
-    um = (
-        f"array_join(transform(filter(sequence(0, {b} - 1), k -> element_at(st.used, k + 1)), "
+    um_arr = (
+        f"array_join(transform(filter(sequence(0, {b} - 1), k -> element_at(st0.used, k + 1)), "
         f"k -> substring({u}, k + 1, 1)), '')"
     )
-    m = "char_length(st.sm)"
-    x = (
-        f"size(filter(sequence(1, greatest({m}, 1)), k -> k <= {m} AND "
-        f"substring(st.sm, k, 1) <> substring(st.um, k, 1)))"
+    matched = (
+        f"CASE WHEN {b} <= 62 THEN "
+        f"element_at(transform(array({state_bits}), st0 -> named_struct('sm', st0.sm, "
+        f"'um', {um_bits})), 1) "
+        f"ELSE element_at(transform(array({state_arr}), st0 -> named_struct('sm', st0.sm, "
+        f"'um', {um_arr})), 1) END"
+    )
+    # From the matched sequences: m, t, prefix length p, then N and D.
+    counts = (
+        "named_struct('m', cast(char_length(st.sm) AS bigint), "
+        "'t', cast(div(size(filter(sequence(1, greatest(char_length(st.sm), 1)), "
+        "k -> k <= char_length(st.sm) AND substring(st.sm, k, 1) <> substring(st.um, k, 1))), 2) "
+        "AS bigint))"
     )
-    p = (
-        f"aggregate(sequence(1, least(4, {a}, {b})), named_struct('p', 0, 'go', true), "
-        f"(acc2, k) -> CASE WHEN acc2.go AND substring({s}, k, 1) = substring({u}, k, 1) "
-        f"THEN named_struct('p', acc2.p + 1, 'go', true) "
-        f"ELSE named_struct('p', acc2.p, 'go', false) END).p"
+    prefix = (
+        f"coalesce(array_min(filter(sequence(1, least(4, {a}, {b})), "
+        f"k -> substring({s}, k, 1) <> substring({u}, k, 1))) - 1, least(4, {a}, {b}))"
+    )
+    nd = (
+        f"named_struct('m', c.m, 'p', cast({prefix} AS bigint), "
+        f"'n', c.m * c.m * ({a} + {b}) + (c.m - c.t) * {a} * {b}, "
+        f"'d', 3 * cast({a} AS bigint) * {b} * c.m)"
     )
-    # Integers: N and D in bigint arithmetic.
-    mm = f"cast({m} AS bigint)"
-    t = f"cast(div({x}, 2) AS bigint)"
-    n_expr = f"({mm} * {mm} * ({a} + {b}) + ({mm} - {t}) * {a} * {b})"
-    d_expr = f"(3 * cast({a} AS bigint) * {b} * {mm})"
     score = (
-        f"CASE WHEN {m} = 0 THEN 0 "
-        f"WHEN 10 * {n_expr} > 7 * {d_expr} "
-        f"THEN cast(div(10 * ({n_expr} * (10 - {p}) + {p} * {d_expr}), {d_expr}) AS int) "
-        f"ELSE cast(div(100 * {n_expr}, {d_expr}) AS int) END"
+        "CASE WHEN v.m = 0 THEN 0 "
+        "WHEN 10 * v.n > 7 * v.d THEN cast(div(10 * (v.n * (10 - v.p) + v.p * v.d), v.d) AS int) "
+        "ELSE cast(div(100 * v.n, v.d) AS int) END"
     )
-    with_um = (
-        f"element_at(transform(array({state}), st0 -> named_struct("
-        f"'used', st0.used, 'sm', st0.sm, 'um', {um.replace('st.', 'st0.')})), 1)"
+    body = (
+        f"element_at(transform(array({matched}), st -> "
+        f"element_at(transform(array({counts}), c -> "
+        f"element_at(transform(array({nd}), v -> {score}), 1)), 1)), 1)"
     )
     return (
         f"CASE WHEN {s} IS NULL OR {u} IS NULL THEN NULL "
-        f"WHEN {a} = 0 OR {b} = 0 THEN 0 "
-        f"ELSE element_at(transform(array({with_um}), st -> {score}), 1) END"
+        f"WHEN {a} = 0 OR {b} = 0 THEN 0 ELSE {body} END"
     )
 
 
 def jaro_winkler(s: str, u: str) -> Column:
     """Jaro-Winkler similarity (0-100 integer) of two string columns, given by name."""
     return F.expr(_jaro_winkler_sql(f"`{s}`", f"`{u}`"))
+
+
+def jaro_winkler_value(s: str | None, u: str | None) -> int | None:
+    """The same similarity for two Python strings (used inside Arrow batches)."""
+    if s is None or u is None:
+        return None
+    a, b = len(s), len(u)
+    if a == 0 or b == 0:
+        return 0
+    w = max(0, max(a, b) // 2 - 1)
+    used = [False] * b
+    sm = []
+    for i, c in enumerate(s):
+        for j in range(max(0, i - w), min(b - 1, i + w) + 1):
+            if not used[j] and u[j] == c:
+                used[j] = True
+                sm.append(c)
+                break
+    m = len(sm)
+    if m == 0:
+        return 0
+    um = [u[k] for k in range(b) if used[k]]
+    t = sum(1 for x, y in zip(sm, um) if x != y) // 2
+    p = 0
+    for k in range(min(4, a, b)):
+        if s[k] != u[k]:
+            break
+        p += 1
+    n = m * m * (a + b) + (m - t) * a * b
+    d = 3 * a * b * m
+    return (10 * (n * (10 - p) + p * d)) // d if 10 * n > 7 * d else (100 * n) // d
+
+
+def _jaro_winkler_batch(s, u):
+    import pandas as pd
+
+    return pd.Series([jaro_winkler_value(x, y) for x, y in zip(s, u)], dtype="Int32")
+
+
+def jaro_winkler_batched(s: Column, u: Column) -> Column:
+    """Jaro-Winkler over Arrow batches. Used where every pair is scored (the
+    per-pair reports), where it measured about six times faster than the
+    higher-order-function form; the alert path prunes pairs first and keeps
+    the JVM expression."""
+    from ctsentry.session import pickle_by_value
+
+    pickle_by_value(__name__)
+    udf = F.pandas_udf(_jaro_winkler_batch, "int")
+    return udf(s, u)

@@ -17,12 +17,20 @@ from pyspark.sql import functions as F
 from ctsentry.config import DEFAULT_SETTINGS, ScoringConfig, Settings
 from ctsentry.functions import text
 from ctsentry.functions.dimensions import collect_bounded, struct_array_literal
-from ctsentry.functions.similarity import edit_distance, jaro_winkler
+from ctsentry.functions.similarity import edit_distance, jaro_winkler, jaro_winkler_batched
 from ctsentry.functions.sqltext import jaro_winkler_sql, levenshtein_sql
 from ctsentry.operators.silver import SILVER_CTES
 from ctsentry.operators.whitelist import LEGIT_CTES
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns through a one-row generator, so that later filters which
+    Catalyst pushes down refer to the generated values instead of inlining
+    (and recomputing) expensive expressions such as Jaro-Winkler."""
+    packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
+    return df.select("*", F.inline(packed))
+
+
 def brand_literal(brands: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Column:
     rows = collect_bounded(brands.select("brand_name", "brand_token"),
                            settings.max_inline_dimension_rows, "brands")
@@ -106,11 +114,12 @@ def scored_pairs(rows: DataFrame, brands: DataFrame, terms: DataFrame,
     cfg = settings.scoring
     pairs = brand_pairs(with_name_features(rows, combo_term_list(terms, settings)),
                         brands, settings)
-    pairs = pairs.withColumns({
+    pairs = computed_once(pairs, {
         "contains_brand": F.contains(F.col("_hyphenless"), F.col("brand_token")),
         "edit_dist": edit_distance(F.col("sld_norm"), F.col("brand_token")),
-        "jw_sim": jaro_winkler("sld_norm", "brand_token"),
     })
+    pairs = computed_once(pairs, {
+        "jw_sim": jaro_winkler_batched(F.col("sld_norm"), F.col("brand_token"))})
     return _finish(pairs, cfg)
 
 
@@ -142,7 +151,7 @@ def alerts(kept: DataFrame, brands: DataFrame, terms: DataFrame,
     if cfg.similarity_can_be_pruned():
         near = edit_distance(F.col("sld_norm"), F.col("brand_token"), cfg.typo_max_dist) >= 0
         pairs = pairs.filter(F.col("contains_brand") | near)
-    pairs = pairs.withColumns({
+    pairs = computed_once(pairs, {
         "edit_dist": edit_distance(F.col("sld_norm"), F.col("brand_token")),
         "jw_sim": jaro_winkler("sld_norm", "brand_token"),
     })
