@@ -13,6 +13,7 @@ from ctsentry.functions.text import prefilter_normalize
 from ctsentry.operators import catalog, collect, decode, prefilter
 from ctsentry.session import scratch_path
 from ctsentry.sources import tables
+from ctsentry.streaming import ct_stream
 
 
 def followed_logs(spark: SparkSession, tables_dir: str,
@@ -175,3 +176,46 @@ def run_stage_write(spark: SparkSession, tables_dir: str,
     if paths["staged"]:
         return collect.read_stage(spark, paths["stage"])
     return spark.createDataFrame([], "file_name string, line string")
+
+
+def followed_log_positions(spark: SparkSession, tables_dir: str,
+                           settings: Settings = DEFAULT_SETTINGS) -> list[dict]:
+    """The followed logs with their saved position and latest tree size.
+
+    One small row per followed log (at most ``followed_logs``) reaches the
+    driver, to configure the stream source.
+    """
+    followed = followed_logs(spark, tables_dir, settings)
+    ranges = catalog.catch_up_ranges(followed, tables.log_heads(spark, tables_dir),
+                                     tables.log_offsets(spark, tables_dir))
+    rows = followed.join(ranges, "url").select("url", "name", "start_index", "end_index")
+    return [{"url": r["url"], "name": r["name"], "start": int(r["start_index"]),
+             "head": int(r["end_index"])} for r in rows.collect()]
+
+
+def _follow(spark: SparkSession, tables_dir: str, out_dir: str,
+            settings: Settings = DEFAULT_SETTINGS) -> str:
+    logs = followed_log_positions(spark, tables_dir, settings)
+    tokens = prefilter.token_list(tables.brands(spark, tables_dir), settings)
+    options = {"transport": "table", "entries_path": tables.table_path(tables_dir, "log_entries")}
+    query = ct_stream.start_ct_stream(spark, logs, options, out_dir,
+                                      os.path.join(out_dir, "checkpoint"), tokens,
+                                      settings=settings)
+    query.awaitTermination()
+    return out_dir
+
+
+def run_stream_ct_entries(spark: SparkSession, tables_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Follow the chosen logs over their stored entries until caught up; the
+    kept certificate messages, each once."""
+    out = _follow(spark, tables_dir, out_dir or scratch_path(spark, "ct-stream"))
+    kept = ct_stream.read_collected(spark, out)
+    return collect.message_columns(kept, ["hits"]).select(*CANDIDATE_COLUMNS)
+
+
+def run_stream_ingest_funnel(spark: SparkSession, tables_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Running per-log counts of entries read and kept, after catching up."""
+    out = _follow(spark, tables_dir, out_dir or scratch_path(spark, "ct-stream"))
+    return ct_stream.running_funnel(spark, out)
