@@ -13,10 +13,18 @@ from pyspark.sql import types as T
 
 from ctsentry import schemas
 from ctsentry.functions.timeconv import utc_now_ntz
+from ctsentry.sources.batches import exists
 
 
 def append_raw(raw: DataFrame, path: str) -> None:
-    raw.select("v", "file_name", "loaded_at").write.mode("append").parquet(path)
+    """Append RAW rows, leaving out files the table already holds, so a rerun
+    over the same staged files loads nothing twice."""
+    spark = raw.sparkSession
+    rows = raw.select("v", "file_name", "loaded_at")
+    if exists(spark, path):
+        loaded = read_raw(spark, path).select("file_name").distinct()
+        rows = rows.join(loaded, "file_name", "left_anti").select("v", "file_name", "loaded_at")
+    rows.write.mode("append").parquet(path)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:

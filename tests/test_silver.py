@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ctsentry.functions.text import prefilter_normalize
 from ctsentry.operators import silver
+from ctsentry.sources import stores
 
 
 def _lines(spark, docs):
@@ -84,3 +85,11 @@ def test_collector_normal_form(spark):
     df = spark.createDataFrame([("R-N.example",), ("Kestre1Pay.com",), ("rnrn",)], "n string")
     got = [r.v for r in df.select(prefilter_normalize(F.col("n")).alias("v")).collect()]
     assert got == ["rn.example", "kestrelpay.com", "mm"]
+
+
+def test_raw_rerun_skips_loaded_files(spark, tmp_path):
+    path = str(tmp_path / "raw")
+    lines = _lines(spark, [_msg(["a.example"]), "garbage"])
+    stores.append_raw(silver.raw_load(lines), path)
+    stores.append_raw(silver.raw_load(lines), path)
+    assert stores.read_raw(spark, path).count() == 1
