@@ -39,7 +39,11 @@ def append_silver(rows: DataFrame, path: str) -> None:
     """Append silver rows, stamping ``loaded_at`` when the rows carry none."""
     if "loaded_at" not in rows.columns:
         rows = rows.withColumn("loaded_at", utc_now_ntz())
+    # Rebalance by day: Spark sizes the write tasks adaptively, splitting a hot
+    # day over several files and merging small days, instead of every task
+    # writing one small file per day.
     (with_seen_date(rows.select(*schemas.SILVER.fieldNames()))
+        .hint("rebalance", "seen_date")
         .write.mode("append").partitionBy("seen_date").parquet(path))
 
 
