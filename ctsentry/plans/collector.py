@@ -4,6 +4,7 @@ stage certificate messages, and save read positions after the files exist."""
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,46 +127,80 @@ CANDIDATE_COLUMNS = ["log_url", "entry_index", "sha256", "all_domains", "issuer_
                      "not_before", "not_after", "seen", "source_name", "hits"]
 
 
+FLAGGED_COLUMNS = ["log_url", "entry_index", "kept", "sha256", "all_domains", "issuer",
+                   "not_before", "not_after", "ts_ms", "source_name", "hits"]
+
+
+def _collect_log(spark: SparkSession, tables_dir: str, log: dict, tokens: list[str],
+                 paths: dict, settings: Settings) -> bool:
+    """Read, decode, pre-filter and stage one log's range; True when files were staged."""
+    part = f"log={log['position']}"
+    ranges = spark.createDataFrame([(log["url"], log["start"], log["end"])],
+                                   "url string, start_index bigint, end_index bigint")
+    scanned = catalog.scan_entries(tables.log_entries(spark, tables_dir), ranges)
+    names = spark.createDataFrame([(log["url"], log["name"])], "url string, description string")
+    decoded = collect.with_source_names(collect.decoded_entries(scanned), names, settings)
+    entries_path = os.path.join(paths["entries"], part)
+    (collect.flag_candidates(decoded, tokens, settings).select(*FLAGGED_COLUMNS)
+        .write.mode("errorifexists").parquet(entries_path))
+    stored = spark.read.parquet(entries_path)
+    kept = stored.filter("kept")
+    staged = collect.stage_write(collect.message_columns(kept),
+                                 os.path.join(paths["stage"], part),
+                                 settings.collector.rows_per_file)
+    collect.ingest_funnel(stored).write.mode("errorifexists").parquet(
+        os.path.join(paths["funnel"], part))
+    return staged
+
+
 def collect_once(spark: SparkSession, tables_dir: str, work_dir: str,
                  settings: Settings = DEFAULT_SETTINGS) -> dict:
     """One collector cycle that reads everything unread of the followed logs.
 
-    Writes, in this order, under ``work_dir``: the flagged entries
-    (``entries``), the staged message files (``stage``), the per-log funnel
-    counts (``funnel``) and, last, the new read positions (``offsets``). The
-    offsets only move once the staged files exist, so a crash before that
-    replays the cycle rather than losing entries.
+    Each followed log (at most ``followed_logs`` of them) runs as its own
+    Spark job, concurrently, writing under ``work_dir`` its flagged entries
+    (``entries/log=N``), staged message files (``stage/log=N``) and counts
+    (``funnel/log=N``). A log whose job fails is reported in ``failed`` and
+    keeps its saved offset; the others go on. New read positions
+    (``offsets``) are written last, once the files of the logs they advance
+    exist, so a crash replays the cycle rather than losing entries.
     """
     followed = followed_logs(spark, tables_dir, settings)
     ranges = catalog.catch_up_ranges(followed, tables.log_heads(spark, tables_dir),
                                      tables.log_offsets(spark, tables_dir))
-    scanned = catalog.scan_entries(tables.log_entries(spark, tables_dir), ranges)
-    names = followed.select("url", F.col("name").alias("description"))
-    decoded = collect.with_source_names(collect.decoded_entries(scanned), names, settings)
+    logs = [{"position": i, "url": r["url"], "name": r["name"], "start": r["start_index"],
+             "end": r["end_index"]}
+            for i, r in enumerate(followed.join(ranges, "url").orderBy("log_rank").collect())]
     tokens = prefilter.token_list(tables.brands(spark, tables_dir), settings)
-    flagged = collect.flag_candidates(decoded, tokens, settings)
     paths = {k: os.path.join(work_dir, k) for k in ("entries", "stage", "funnel", "offsets")}
-    (flagged.select("log_url", "entry_index", "kept", "sha256", "all_domains", "issuer",
-                    "not_before", "not_after", "ts_ms", "source_name", "hits")
-        .write.mode("errorifexists").parquet(paths["entries"]))
-    stored = spark.read.parquet(paths["entries"])
-    kept = stored.filter("kept").withColumn("message_type", F.lit(collect.MESSAGE_TYPE))
-    paths["staged"] = collect.stage_write(collect.message_columns(kept), paths["stage"],
-                                          settings.collector.rows_per_file)
-    collect.ingest_funnel(stored).write.mode("errorifexists").parquet(paths["funnel"])
-    done = ranges.select("url", F.col("end_index").alias("_done"))
+    done, failed, staged = [], [], False
+    with ThreadPoolExecutor(max_workers=max(1, len(logs))) as pool:
+        futures = {log["url"]: (log, pool.submit(_collect_log, spark, tables_dir, log, tokens,
+                                                 paths, settings)) for log in logs}
+        for url, (log, future) in futures.items():
+            try:
+                staged = future.result() or staged
+                done.append((url, log["end"]))
+            except Exception as error:
+                failed.append((url, repr(error)))
     saved = catalog.saved_offsets(tables.log_offsets(spark, tables_dir))
-    new_offsets = (saved.join(done, "url", "full")
+    advanced = spark.createDataFrame(done, "url string, _done bigint")
+    new_offsets = (saved.join(advanced, "url", "full")
                         .select("url", F.greatest("_done", "next_index").alias("next_index")))
     new_offsets.write.mode("errorifexists").parquet(paths["offsets"])
+    paths.update({"staged": staged, "failed": failed})
     return paths
 
 
+def _read_parts(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.option("basePath", root).parquet(root).drop("log")
+
+
 def run_collect_candidates(spark: SparkSession, tables_dir: str,
                            work_dir: str | None = None) -> DataFrame:
     """The kept certificates of one catch-up cycle, as stored by the collector."""
     paths = collect_once(spark, tables_dir, work_dir or scratch_path(spark, "collector"))
-    kept = spark.read.parquet(paths["entries"]).filter("kept")
+    kept = _read_parts(spark, paths["entries"]).filter("kept")
     return collect.message_columns(kept, ["hits"]).select(*CANDIDATE_COLUMNS)
 
 
