@@ -75,14 +75,15 @@ def approx_distinct_names_daily(silver: DataFrame, rsd: float = 0.01,
 
     One HyperLogLog++ pass estimates every day. Days whose estimate is small
     (where sketch collisions would show) get an exact distinct count, computed
-    only over those days' rows; the day list is one row per day.
+    only over those days' rows; the day list is one row per day, which adaptive
+    execution broadcasts when it is small.
     """
     days = silver.filter(F.col("seen_at").isNotNull()).select(
         F.to_date("seen_at").alias("seen_day"), "domain")
     estimate = days.groupBy("seen_day").agg(
         F.approx_count_distinct("domain", rsd).alias("names"))
     small_days = estimate.filter(F.col("names") < exact_below).select("seen_day")
-    exact = (days.join(F.broadcast(small_days), "seen_day", "left_semi")
+    exact = (days.join(small_days, "seen_day", "left_semi")
                  .groupBy("seen_day").agg(F.countDistinct("domain").alias("_exact")))
     return (estimate.join(exact, "seen_day", "left")
                     .select("seen_day",
