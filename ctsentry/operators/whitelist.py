@@ -42,12 +42,34 @@ def _entries_by_label_count(legit: DataFrame, settings: Settings):
     return entries, sorted(ks)
 
 
+def whitelisted(domain, entries: list[str]):
+    """True when ``domain`` equals an entry or ends with '.' plus one (false for null).
+
+    Entries are grouped by label count k; each group is one set lookup of the
+    domain's last k labels, which Spark evaluates as a hash-set test.
+    """
+    by_k: dict[int, list[str]] = {}
+    for e in entries:
+        by_k.setdefault(e.count(".") + 1, []).append(e)
+    tests = [_suffix(domain, k).isin(*sorted(group)) for k, group in sorted(by_k.items())]
+    if not tests:
+        return F.lit(False)
+    return F.coalesce(reduce(lambda a, b: a | b, tests), F.lit(False))
+
+
 def drop_whitelisted(rows: DataFrame, legit: DataFrame,
                      settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Remove rows whose ``domain`` is a whitelist entry or a subdomain of one.
 
-    The whitelist applies across brands.
+    The whitelist applies across brands. A whitelist within the inline limit
+    becomes a filter next to the scan; a larger one is anti-joined, one hash
+    join per label count.
     """
+    limit = settings.max_inline_dimension_rows
+    distinct = legit.select("legit_domain").filter(F.col("legit_domain").isNotNull()).distinct()
+    small = distinct.limit(limit + 1).collect()
+    if len(small) <= limit:
+        return rows.filter(~whitelisted(F.col("domain"), [r["legit_domain"] for r in small]))
     entries, ks = _entries_by_label_count(legit, settings)
     limit = settings.max_inline_dimension_rows
     kept = rows

@@ -7,12 +7,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_alert_plan_has_no_cross_join_and_no_python(spark, sf001):
+def test_alert_plan_has_no_join_and_no_python(spark, sf001):
     plan = _plan(pipeline.alerts_from_tables(spark, sf001))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "ArrowEvalPython",
                 "BatchEvalPython"):
         assert bad not in plan
-    assert "BroadcastHashJoin" in plan
+    assert "Join" not in plan
     assert "WindowGroupLimit" in plan
 
 

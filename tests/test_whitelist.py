@@ -2,7 +2,10 @@
 
 import random
 
+import pytest
+
 from brute import whitelisted
+from ctsentry.config import Settings
 from ctsentry.operators import whitelist
 
 # Made-up legitimate domains.
@@ -20,16 +23,18 @@ def _names():
     return out
 
 
-def test_anti_join_and_hits_match_the_rule(spark):
+@pytest.mark.parametrize("settings", [Settings(), Settings(max_inline_dimension_rows=2)],
+                         ids=["inline-filter", "hash-join"])
+def test_anti_join_and_hits_match_the_rule(spark, settings):
     names = _names()
     rows = spark.createDataFrame([(f"{i}", n) for i, n in enumerate(names)],
                                  "cert_sha256 string, domain string")
     legit = spark.createDataFrame([("Brand", d) for d in LEGIT],
                                   "brand_name string, legit_domain string")
-    kept = {r.cert_sha256 for r in whitelist.drop_whitelisted(rows, legit).collect()}
+    kept = {r.cert_sha256 for r in whitelist.drop_whitelisted(rows, legit, settings).collect()}
     assert kept == {f"{i}" for i, n in enumerate(names) if not whitelisted(n, LEGIT)}
     hits = {r.legit_domain: (r.suppressed, r.domains)
-            for r in whitelist.whitelist_hits(rows, legit).collect()}
+            for r in whitelist.whitelist_hits(rows, legit, settings).collect()}
     for entry in LEGIT:
         matched = [n for n in names if whitelisted(n, [entry])]
         assert hits[entry] == (len(matched), len(set(matched)))
