@@ -23,6 +23,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(value):
+    if isinstance(value, (bytes, bytearray, memoryview)):
+        return bytes(value).hex()
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     if isinstance(value, dict):
