@@ -9,9 +9,15 @@ driver, and callers that can take a join use one instead.
 
 from __future__ import annotations
 
+import dataclasses
+import hashlib
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ctsentry.config import DEFAULT_SETTINGS, Settings
+
 
 class DimensionTooLarge(ValueError):
     pass
@@ -43,3 +49,19 @@ def struct_array_literal(rows: list, fields: list[str]) -> Column:
     return F.array(*[
         F.struct(*[F.lit(r[f]).cast("string").alias(f) for f in fields]) for r in rows
     ])
+
+
+def dimension_fingerprint(brands: DataFrame, terms: DataFrame,
+                          settings: Settings = DEFAULT_SETTINGS) -> str:
+    """A digest of everything besides SILVER that decides the alert rows."""
+    limit = settings.max_inline_dimension_rows
+    brand_rows = collect_bounded(brands.select("brand_name", "brand_token", "legit_domains"),
+                                 limit, "brands")
+    term_rows = collect_bounded(terms.select("term"), limit, "combo terms")
+    doc = {
+        "brands": sorted([r["brand_name"], r["brand_token"], sorted(r["legit_domains"] or [])]
+                         for r in brand_rows),
+        "terms": sorted(r["term"] for r in term_rows if r["term"] is not None),
+        "scoring": dataclasses.asdict(settings.scoring),
+    }
+    return hashlib.sha256(json.dumps(doc, sort_keys=True, default=str).encode()).hexdigest()

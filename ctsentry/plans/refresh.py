@@ -15,37 +15,17 @@ the latest SILVER load time it covers. A refresh then either
 
 from __future__ import annotations
 
-import dataclasses
-import hashlib
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctsentry import schemas
 from ctsentry.config import DEFAULT_SETTINGS, Settings
-from ctsentry.functions.dimensions import collect_bounded
+from ctsentry.functions.dimensions import dimension_fingerprint
 from ctsentry.operators import scoring, whitelist
 from ctsentry.sources import batches
 from ctsentry.streaming.keyed import merge_into
 
 
-def dimension_fingerprint(brands: DataFrame, terms: DataFrame,
-                          settings: Settings = DEFAULT_SETTINGS) -> str:
-    """A digest of everything besides SILVER that decides the alert rows."""
-    limit = settings.max_inline_dimension_rows
-    brand_rows = collect_bounded(brands.select("brand_name", "brand_token", "legit_domains"),
-                                 limit, "brands")
-    term_rows = collect_bounded(terms.select("term"), limit, "combo terms")
-    doc = {
-        "brands": sorted([r["brand_name"], r["brand_token"], sorted(r["legit_domains"] or [])]
-                         for r in brand_rows),
-        "terms": sorted(r["term"] for r in term_rows if r["term"] is not None),
-        "scoring": dataclasses.asdict(settings.scoring),
-    }
-    return hashlib.sha256(json.dumps(doc, sort_keys=True, default=str).encode()).hexdigest()
-
-
 def _score(silver_rows: DataFrame, brands: DataFrame, terms: DataFrame,
            settings: Settings) -> DataFrame:
     kept = whitelist.drop_whitelisted(silver_rows, whitelist.legit_domains(brands), settings)

@@ -19,6 +19,7 @@ from ctsentry import schemas
 from ctsentry.functions.timeconv import utc_now_ntz
 from ctsentry.operators import silver
 from ctsentry.sources import batches
+from ctsentry.streaming.silver import current_gold_path
 
 
 def _micros(ts: Column) -> Column:
@@ -95,7 +96,8 @@ def start_latest_alerts_stream(spark: SparkSession, gold_path: str, table_path:
     A late, older row never replaces a newer one, and a replayed gold file
     changes nothing, since the preferred row is a deterministic minimum.
     """
-    gold = spark.readStream.schema(_gold_schema(spark, gold_path)).parquet(gold_path)
+    path = current_gold_path(spark, gold_path)
+    gold = spark.readStream.schema(_gold_schema(spark, path)).parquet(path)
     return start_keyed_upsert(gold, table_path, checkpoint, ["domain", "brand_name"],
                               latest_alert_preference(), LATEST_PAYLOAD, once, every)
 

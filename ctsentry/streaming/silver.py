@@ -7,6 +7,13 @@ files are grouped into batches. The same callback scores the batch's silver
 rows and writes the gold alerts next to them; scoring has no dependence
 between rows, so gold over all batches equals scoring over all of SILVER.
 Both writes are per batch folder and replay-safe.
+
+GOLD is kept per generation of reference data: ``<gold>/dims=<fingerprint>``
+holds the alerts scored with one version of brands, whitelist, combo terms
+and weights, and ``<gold>/_current`` names the generation readers use. When a
+stream starts with different reference data, it first re-scores every
+committed SILVER batch into a new generation (keeping the batch ids, so a
+replayed batch is still written once), then switches ``_current``.
 """
 
 from __future__ import annotations
@@ -17,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ctsentry import schemas
 from ctsentry.config import DEFAULT_SETTINGS, Settings
+from ctsentry.functions.dimensions import dimension_fingerprint
 from ctsentry.functions.timeconv import utc_now_ntz
 from ctsentry.operators import scoring, silver, whitelist
 from ctsentry.sources import batches
@@ -36,20 +44,56 @@ def gold_batch(silver_rows: DataFrame, brands: DataFrame, terms: DataFrame,
     return scoring.alerts(kept, brands, terms, settings, extra_columns=["file_name"])
 
 
+def _generation(fingerprint: str) -> str:
+    return f"dims={fingerprint[:16]}"
+
+
+def current_gold_path(spark: SparkSession, gold_path: str) -> str:
+    """The folder of the generation readers should use."""
+    current = batches.read_text(spark, f"{gold_path}/_current")
+    return f"{gold_path}/{current.strip()}" if current else gold_path
+
+
+def rebuild_generation(spark: SparkSession, silver_path: str, generation_path: str,
+                       brands: DataFrame, terms: DataFrame,
+                       settings: Settings = DEFAULT_SETTINGS) -> None:
+    """Score every committed SILVER batch into ``generation_path``, batch by batch id."""
+    ids = batches.child_numbers(spark, silver_path, "batch_id")
+    if not ids:
+        return
+    folders = [f"{silver_path}/batch_id={i}" for i in ids]
+    rows = (spark.read.option("basePath", silver_path).parquet(*folders)
+                 .select(*schemas.SILVER.fieldNames(), "file_name", "batch_id"))
+    kept = whitelist.drop_whitelisted(rows, whitelist.legit_domains(brands), settings)
+    alerts = scoring.alerts(kept, brands, terms, settings,
+                            extra_columns=["file_name", "batch_id"])
+    alerts.write.mode("overwrite").partitionBy("batch_id").parquet(generation_path)
+    for i in ids:
+        batches.write_text(spark, f"{generation_path}/batch_id={i}/{batches.SUCCESS}", "")
+
+
 def start_silver_stream(spark: SparkSession, raw_path: str, silver_path: str, checkpoint: str,
                         gold_path: str | None = None, brands: DataFrame | None = None,
                         terms: DataFrame | None = None, once: bool = True,
                         every: str = "1 minute", max_files_per_trigger: int | None = None,
                         settings: Settings = DEFAULT_SETTINGS) -> StreamingQuery:
     """Follow the RAW table; write SILVER (and GOLD when ``gold_path`` is given)
-    for every new micro-batch. Empty micro-batches write nothing."""
+    for every new micro-batch. Empty micro-batches write nothing. A change of
+    reference data since the last run re-scores all of SILVER first."""
     reader = spark.readStream.schema(schemas.RAW)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.parquet(raw_path)
+    generation = None
     if gold_path is not None:
         brand_rows = brands.cache()
         term_rows = terms.cache()
+        name = _generation(dimension_fingerprint(brand_rows, term_rows, settings))
+        generation = f"{gold_path}/{name}"
+        current = batches.read_text(spark, f"{gold_path}/_current")
+        if current is None or current.strip() != name:
+            rebuild_generation(spark, silver_path, generation, brand_rows, term_rows, settings)
+            batches.write_text(spark, f"{gold_path}/_current", name)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -58,9 +102,9 @@ def start_silver_stream(spark: SparkSession, raw_path: str, silver_path: str, ch
         rows = rows.persist()
         try:
             batches.write_batch(rows, silver_path, batch_id, ["seen_date"])
-            if gold_path is not None:
+            if generation is not None:
                 alerts = gold_batch(rows.drop("seen_date"), brand_rows, term_rows, settings)
-                batches.write_batch(alerts, gold_path, batch_id)
+                batches.write_batch(alerts, generation, batch_id)
         finally:
             rows.unpersist()
 
@@ -76,17 +120,7 @@ def read_stream_silver(spark: SparkSession, silver_path: str) -> DataFrame:
 
 
 def read_stream_gold(spark: SparkSession, gold_path: str) -> DataFrame:
-    return spark.read.option("basePath", gold_path).parquet(gold_path).select(
+    """The alerts of the current generation."""
+    path = current_gold_path(spark, gold_path)
+    return spark.read.option("basePath", path).parquet(path).select(
         *schemas.ALERT_COLUMNS, "file_name")
-
-
-def rebuild_gold(spark: SparkSession, silver_path: str, gold_path: str, brands: DataFrame,
-                 terms: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Re-score all of SILVER after a change of brands, whitelist or terms.
-
-    Writes a new gold table at ``gold_path`` (which must not exist yet) and
-    returns it; point readers at it once written.
-    """
-    rows = read_stream_silver(spark, silver_path)
-    gold_batch(rows, brands, terms, settings).write.mode("errorifexists").parquet(gold_path)
-    return spark.read.parquet(gold_path)
