@@ -94,12 +94,19 @@ def start_latest_alerts_stream(spark: SparkSession, gold_path: str, table_path:
     """Upsert the latest alert per (domain, brand_name) as gold alerts stream in.
 
     A late, older row never replaces a newer one, and a replayed gold file
-    changes nothing, since the preferred row is a deterministic minimum.
+    changes nothing, since the preferred row is a deterministic minimum. The
+    table follows the current GOLD generation: after a change of reference
+    data it is rebuilt from the new generation (its own folder and
+    checkpoint), since an upsert cannot retract rows.
     """
     path = current_gold_path(spark, gold_path)
+    generation = path.rsplit("/", 1)[-1] if path != gold_path else "base"
     gold = spark.readStream.schema(_gold_schema(spark, path)).parquet(path)
-    return start_keyed_upsert(gold, table_path, checkpoint, ["domain", "brand_name"],
-                              latest_alert_preference(), LATEST_PAYLOAD, once, every)
+    query = start_keyed_upsert(gold, f"{table_path}/{generation}",
+                               f"{checkpoint}/{generation}", ["domain", "brand_name"],
+                               latest_alert_preference(), LATEST_PAYLOAD, once, every)
+    batches.write_text(spark, f"{table_path}/_current", generation)
+    return query
 
 
 def _gold_schema(spark: SparkSession, gold_path: str):
@@ -125,4 +132,7 @@ def start_silver_dedupe_stream(spark: SparkSession, raw_path: str, table_path: s
 
 
 def read_keyed(spark: SparkSession, table_path: str) -> DataFrame | None:
-    return batches.read_latest(spark, table_path)
+    """The latest version of a keyed table (of its current generation, if any)."""
+    current = batches.read_text(spark, f"{table_path}/_current")
+    root = f"{table_path}/{current.strip()}" if current else table_path
+    return batches.read_latest(spark, root)
