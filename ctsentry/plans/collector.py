@@ -233,10 +233,8 @@ def _follow(spark: SparkSession, tables_dir: str, out_dir: str,
     logs = followed_log_positions(spark, tables_dir, settings)
     tokens = prefilter.token_list(tables.brands(spark, tables_dir), settings)
     options = {"transport": "table", "entries_path": tables.table_path(tables_dir, "log_entries")}
-    query = ct_stream.start_ct_stream(spark, logs, options, out_dir,
-                                      os.path.join(out_dir, "checkpoint"), tokens,
-                                      settings=settings)
-    query.awaitTermination()
+    ct_stream.follow_until_caught_up(spark, logs, options, out_dir,
+                                     os.path.join(out_dir, "checkpoint"), tokens, settings)
     return out_dir
 
 
