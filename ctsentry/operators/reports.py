@@ -27,6 +27,19 @@ def alerts_daily_by_brand(alerts: DataFrame) -> DataFrame:
                        F.countDistinct("cert_sha256").alias("certificates")))
 
 
+def brand_exposure_daily(alerts: DataFrame) -> DataFrame:
+    """Per brand and UTC day seen: how many lookalike names, certificates and
+    issuers alerted, the worst score, and how many rows were confirmed
+    (critical or high), for brand owners tracking campaigns against them."""
+    return (alerts.withColumn("seen_day", F.to_date("seen_at"))
+                  .groupBy("brand_name", "seen_day")
+                  .agg(F.countDistinct("domain").alias("domains"),
+                       F.countDistinct("cert_sha256").alias("certificates"),
+                       F.countDistinct("issuer").alias("issuers"),
+                       F.max("threat_score").cast("int").alias("max_score"),
+                       F.count_if(F.col("severity").isin("CRITICAL", "HIGH")).alias("confirmed")))
+
+
 def domain_history(silver: DataFrame) -> DataFrame:
     """Per stored name: first and last sighting, certificates, logs, rows, wildcard use."""
     return (silver.groupBy("domain")
@@ -143,6 +156,13 @@ SELECT CAST(seen_at AS DATE) AS seen_day, brand_name, attack_type, severity,
        count(DISTINCT cert_sha256) AS certificates
 FROM alert_rows GROUP BY ALL"""
 
+BRAND_EXPOSURE_DAILY_SQL = f"""WITH {SCORING_CTES}
+SELECT brand_name, CAST(seen_at AS DATE) AS seen_day, count(DISTINCT domain) AS domains,
+       count(DISTINCT cert_sha256) AS certificates, count(DISTINCT issuer) AS issuers,
+       max(threat_score) AS max_score,
+       count_if(severity IN ('CRITICAL', 'HIGH')) AS confirmed
+FROM alert_rows GROUP BY ALL"""
+
 DOMAIN_HISTORY_SQL = f"""WITH {SILVER_CTES}
 SELECT domain, min(seen_at) AS first_seen, max(seen_at) AS last_seen,
        count(DISTINCT cert_sha256) AS certificates, count(DISTINCT ct_log) AS logs,

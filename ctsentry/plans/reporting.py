@@ -14,6 +14,10 @@ def run_alerts_daily_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.alerts_daily_by_brand(pipeline.alerts_from_tables(spark, tables_dir))
 
 
+def run_brand_exposure_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.brand_exposure_daily(pipeline.alerts_from_tables(spark, tables_dir))
+
+
 def run_domain_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.domain_history(pipeline.silver_from_tables(spark, tables_dir))
 
