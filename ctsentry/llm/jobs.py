@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctsentry.llm import quality_model, toxicity
+from ctsentry.llm import bpe, packing, quality_model, toxicity
+from ctsentry.llm.bpe import read_tokenizer
 from ctsentry.sources.tables import table_path
 
 
@@ -39,3 +40,24 @@ def run_quality_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out(3, 1).alias("held_out"),
                          F.col("text_quality").alias("score"),
                          (F.col("text_quality") >= 0.5).cast("int").alias("predicted"))
+
+
+def run_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every piece of every document in its training sequence, with a checksum of its ids."""
+    packed = packing.pack(corpus_table(spark, tables_dir, "documents"), read_tokenizer(spark))
+    return packed.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def run_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of what they decode to."""
+    tokenizer = read_tokenizer(spark)
+    encoded = bpe.encode_texts(
+        corpus_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer)
+    digests = encoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256)
+        .alias("ids_sha256"), "token_ids")
+    return bpe.decode_tokens(digests, tokenizer).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("token_names", 256).alias("decoded_sha256"),
+        F.sha2("decoded_text", 256).alias("text_sha256"))
