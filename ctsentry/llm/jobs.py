@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctsentry.llm import bpe, packing, quality_model, toxicity
+from ctsentry.llm import bpe, credentials, packing, quality_model, simhash, toxicity
 from ctsentry.llm.bpe import read_tokenizer
 from ctsentry.sources.tables import table_path
 
@@ -61,3 +61,32 @@ def run_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.decode_tokens(digests, tokenizer).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("token_names", 256).alias("decoded_sha256"),
         F.sha2("decoded_text", 256).alias("text_sha256"))
+
+
+def span_texts(spans: Column) -> Column:
+    """An array of ``kind:start:end`` from an array of spans."""
+    return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+
+
+def count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def run_secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms, their digest, all spans."""
+    found = credentials.find_secrets(
+        corpus_table(spark, tables_dir, "documents").select("doc_id", "text"),
+        credentials.read_ranks(spark))
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id", *[count_kind(F.col("secrets"), kind).alias(f"n_{kind}")
+                    for kind in ("assign", "access", "hex")],
+        F.sha2(F.array_join(span_texts(known), ","), 256).alias("base_sha256"),
+        F.array_join(span_texts(F.col("secrets")), ",").alias("spans"))
+
+
+def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint and the smallest id of its near-duplicate group."""
+    groups = simhash.near_duplicate_groups(corpus_table(spark, tables_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+                         .alias("fingerprint"), "component_id")
