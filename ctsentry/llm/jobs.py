@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctsentry.llm import bpe, credentials, packing, quality_model, simhash, toxicity
+from ctsentry.llm import (bpe, chat, credentials, packing, quality_model, quality_rules, simhash,
+                          toxicity)
 from ctsentry.llm.bpe import read_tokenizer
 from ctsentry.sources.tables import table_path
 
@@ -90,3 +91,32 @@ def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(corpus_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
                          .alias("fingerprint"), "component_id")
+
+
+def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    judged = quality_rules.apply_rules(
+        corpus_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", "base_failed", "kept")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format whole conversations (conv_id, turn, role, text) and digest what they read back as.
+
+    Rows of one turn are ordered by role and text.
+    """
+    formatted = chat.format_reply_trees(
+        chat.chains(conversations, "conv_id", ["turn", "role", "text"]), branches=1)
+    trained = F.array_join(F.transform(F.filter("segments", lambda s: s["trained"]),
+                                       lambda s: chat.unescape(s["text"])), "")
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"],
+                                                    F.lit("\n")))
+    return (formatted.select(F.col("tree_id").alias("conv_id"), "formatted",
+                             chat.read_turns(F.col("formatted")).alias("turns"),
+                             trained.alias("trained"))
+                     .select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                             F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+                             F.char_length("trained").cast("long").alias("loss_chars"),
+                             F.sha2("trained", 256).alias("loss_sha256"),
+                             F.char_length("formatted").cast("long").alias("formatted_chars")))
