@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctsentry.llm import (bpe, chat, credentials, packing, quality_model, quality_rules, simhash,
-                          toxicity)
+from ctsentry.llm import (bpe, chat, credentials, packing, personal_data, quality_model,
+                          quality_rules, simhash, toxicity)
 from ctsentry.llm.bpe import read_tokenizer
 from ctsentry.sources.tables import table_path
 
@@ -120,3 +120,17 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
                              F.char_length("trained").cast("long").alias("loss_chars"),
                              F.sha2("trained", 256).alias("loss_sha256"),
                              F.char_length("formatted").cast("long").alias("formatted_chars")))
+
+
+def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: counts of the known forms, their digest, all spans."""
+    documents = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(documents,
+                                             personal_data.fit_number_shapes(documents))
+    spans = F.col("personal_data")
+    known = F.filter(spans, lambda s: s["kind"] != "number")
+    return found.select(
+        "doc_id", *[count_kind(spans, kind).alias(f"n_{kind}")
+                    for kind in ("email", "ip", "card", "phone")],
+        F.sha2(F.array_join(span_texts(known), ","), 256).alias("base_sha256"),
+        F.array_join(span_texts(spans), ",").alias("spans"))
