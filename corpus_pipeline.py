@@ -8,9 +8,14 @@ learn from.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ctsentry.llm.bpe import read_tokenizer
 from ctsentry.llm.jobs import corpus_table
+from ctsentry.llm.packing import pack
+from ctsentry.llm.personal_data import find_personal_data, fit_number_shapes, mask
 from ctsentry.llm.quality_model import fit_quality, score_quality
+from ctsentry.llm.simhash import keep_one_of_each
 from ctsentry.llm.toxicity import fit_toxicity, score_toxicity
 from ctsentry.session import scratch_path
 
@@ -27,9 +32,31 @@ def drop_poor_quality(spark: SparkSession, documents: DataFrame, tables_dir: str
     return score_quality(documents, model).filter("text_quality >= 0.5").select(documents.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return keep_one_of_each(documents)
+
+
+def mask_personal_data(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    """All documents, with the kind of each piece of personal data in its place."""
+    found = find_personal_data(documents, fit_number_shapes(documents))
+    return (found.withColumn("text", F.when(F.col("text").isNotNull(),
+                                            mask(F.col("text"), F.col("personal_data"))))
+                 .withColumn("n_chars", F.char_length("text").cast("long"))
+                 .select(documents.columns))
+
+
+def pack_sequences(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    """Every document's tokens in training sequences, similar documents together."""
+    return pack(documents, read_tokenizer(spark))
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("quality classifier", drop_poor_quality),
+    ("near duplicates", drop_near_duplicates),
+    ("personal data", mask_personal_data),
+    ("packing", pack_sequences),
 ]
 
 

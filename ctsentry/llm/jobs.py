@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctsentry.llm import (bpe, chat, credentials, packing, personal_data, quality_model,
-                          quality_rules, simhash, toxicity)
+                          quality_rules, simhash, toxicity, vector_search)
 from ctsentry.llm.bpe import read_tokenizer
 from ctsentry.sources.tables import table_path
 
@@ -134,3 +134,9 @@ def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
                     for kind in ("email", "ip", "card", "phone")],
         F.sha2(F.array_join(span_texts(known), ","), 256).alias("base_sha256"),
         F.array_join(span_texts(spans), ",").alias("spans"))
+
+
+def run_vector_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches by inner product for every hundredth vector."""
+    return vector_search.search(corpus_table(spark, tables_dir, "embeddings"),
+                                F.col("vec_id") % 100 == 0)
