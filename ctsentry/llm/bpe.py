@@ -12,9 +12,11 @@ from __future__ import annotations
 import codecs
 import json
 import os
+import struct
 import unicodedata
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +26,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from ctsentry.llm.batches import add_text_columns
 from ctsentry.session import pickle_by_value
 
-#: Words kept with their tokens by each task; the store is emptied when full.
-REMEMBERED_WORDS = 300_000
+#: Words kept with their tokens, twice over: full stores go once their words are not met again.
+REMEMBERED_WORDS = 250_000
 
 
 def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
@@ -80,6 +82,9 @@ class MergeList:
                       + b" " * name.endswith(suffix) for name, i in ids.items()}
         self.bytes.update({i: name.encode() for name, i in self.special.items()})
         self.lookahead = self._lookahead()
+        # a Python worker keeps this object, and so the words it has met, from task to task
+        self.recent: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def _lookahead(self) -> int:
         """How many bytes before the end of the input its continuation can reach.
@@ -100,28 +105,42 @@ class MergeList:
         return max(reach.values(), default=0)
 
 
+#: Control characters at which ``str.split`` cuts although they are not white space in Unicode.
+_SEPARATORS = regex.compile("[\x1c-\x1f]")
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder:
     """Turns text into token ids like the tokenizer that the merge list belongs to."""
 
     def __init__(self, merge_list: MergeList):
         self.table = merge_list
         self.words = regex.compile(merge_list.split)
+        self.blanks = regex.compile(r"\s+")
         self.special = regex.compile("(" + "|".join(map(regex.escape, merge_list.special)) + ")")
-        self.known: dict[str, list[int]] = {}
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
+    def encode(self, text: str) -> np.ndarray:
+        """The token ids of ``text`` as little-endian 32-bit numbers.
+
+        No token reaches over white space, so what stands between is encoded once
+        and remembered.
+        """
         pieces = self.special.split(text) if self.table.special and "<" in text else [text]
+        found: list[bytes] = []
         for place, piece in enumerate(pieces):
             if place % 2:
-                ids.append(self.table.special[piece])
+                found.append(_packed([self.table.special[piece]]))
                 continue
-            for word in self.words.findall(self.normalise(piece)):
-                found = self.known.get(word)
-                if found is None:
-                    found = self._word(word)
-                ids += found
-        return ids
+            piece = self.normalise(piece)
+            chunks = self.blanks.split(piece) if _SEPARATORS.search(piece) else piece.split()
+            known = list(map(self.table.recent.get, chunks))
+            if None in known:
+                known = [self._chunk(c) if ids is None else ids for c, ids in zip(chunks, known)]
+            found += known
+        return np.frombuffer(b"".join(found), "<u4")
 
     @staticmethod
     def normalise(text: str) -> str:
@@ -130,15 +149,28 @@ class Encoder:
             return text.lower()
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
-    def _word(self, word: str) -> list[int]:
+    def _chunk(self, chunk: str) -> bytes:
+        table = self.table
+        found = table.recent.get(chunk) or table.earlier.get(chunk)
+        if found is None:
+            words = self.words.findall(chunk)
+            found = b"".join(map(self._chunk, words)) if len(words) > 1 else _packed(
+                [token for word in words for token in self._word(word)])
+            if len(chunk) > 64:
+                return found
+        self.remember(chunk, found)
+        return found
+
+    def remember(self, chunk: str, ids: bytes) -> None:
+        if len(self.table.recent) >= REMEMBERED_WORDS:
+            self.table.earlier, self.table.recent = self.table.recent, {}
+        self.table.recent[chunk] = ids
+
+    def _word(self, word: str) -> Iterable[int]:
         data = word.encode("utf-8", "surrogatepass")
         if len(data) > 64:
-            return list(self.stream(data))
-        if len(self.known) >= REMEMBERED_WORDS:
-            self.known.clear()
-        found = self.known[word] = self.merge(
-            [self.table.inner[b] for b in data[:-1]] + [self.table.final[data[-1]]])
-        return found
+            return self.stream(data)
+        return self.merge([self.table.inner[b] for b in data[:-1]] + [self.table.final[data[-1]]])
 
     def stream(self, word: Iterable[int]) -> Iterator[int]:
         """The tokens of one word given byte by byte, each as soon as it can no longer change."""
@@ -206,8 +238,13 @@ def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     def start():
         encoder = Encoder(shared.value)
-        return lambda texts: [pa.array([encoder.encode(t) for t in texts.to_pylist()],
-                                       pa.list_(pa.int32()))]
+
+        def compute(texts: pa.Array) -> list:
+            ids = [encoder.encode(t) for t in texts.to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            return [pa.ListArray.from_arrays(ends, np.concatenate(ids).view(np.int32))]
+
+        return compute
 
     pickle_by_value(__name__)
     return add_text_columns(documents, StructType([

@@ -143,8 +143,8 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int =
             for part in text_slices(batch):
                 found = [row for doc_id, text in zip(part.column("doc_id").to_pylist(),
                                                      part.column("text").to_pylist())
-                         for row in sequences.add(doc_id, np.array(
-                             encoder.encode(text or "") + [end_id], "<u4"))]
+                         for row in sequences.add(doc_id, np.append(
+                             encoder.encode(text or ""), np.uint32(end_id)))]
                 if found:
                     yield rows(found)
         if last := list(sequences.finish()):
