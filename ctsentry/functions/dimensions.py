@@ -31,16 +31,6 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
     return rows
 
 
-def is_small(df: DataFrame, limit: int) -> bool:
-    """True when the frame holds at most ``limit`` rows (reads at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    """Broadcast hint only for a frame whose row count is checked to be bounded."""
-    return F.broadcast(df) if is_small(df, limit) else df
-
-
 def struct_array_literal(rows: list, fields: list[str]) -> Column:
     """An array<struct> literal built from collected rows."""
     if not rows:

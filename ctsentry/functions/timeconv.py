@@ -16,8 +16,8 @@ _MAX_EPOCH_S = 253402300799
 
 def epoch_seconds_to_ntz(seconds: Column) -> Column:
     """Whole epoch seconds (any integral type) to a UTC TIMESTAMP_NTZ; null
-    outside the representable range."""
-    s = seconds.cast("bigint")
+    outside the representable range, however large the number is."""
+    s = seconds.try_cast("bigint")
     return F.when(
         s.between(_MIN_EPOCH_S, _MAX_EPOCH_S),
         F.timestamp_add("SECOND", s, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")),

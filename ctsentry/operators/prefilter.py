@@ -9,8 +9,6 @@ codegen'd expression on the name.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +53,7 @@ def passes_fuzzy(name: Column, tokens: list[str],
     long_tokens = [t for t in tokens if len(t) >= cfg.fuzzy_min_token_length]
     if not long_tokens:
         return F.when(norm.isNull(), F.lit(None).cast("boolean")).otherwise(F.lit(False))
-    tests = [F.levenshtein(norm, F.lit(t), cfg.max_dist) >= 0 for t in long_tokens]
-    return reduce(lambda a, b: a | b, tests)
+    return F.exists(F.lit(long_tokens), lambda t: F.levenshtein(norm, t, cfg.max_dist) >= 0)
 
 
 def passes(name: Column, tokens: list[str],

@@ -108,19 +108,26 @@ def with_name_features(rows: DataFrame, terms: list[str]) -> DataFrame:
     })
 
 
-def scored_pairs(rows: DataFrame, brands: DataFrame, terms: DataFrame,
-                 settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Every (row, brand) pair with all features, score, type and severity."""
-    cfg = settings.scoring
+def compared_pairs(rows: DataFrame, brands: DataFrame, terms: DataFrame,
+                   settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every (row, brand) pair with edit distance, token containment and attack type."""
     pairs = brand_pairs(with_name_features(rows, combo_term_list(terms, settings)),
                         brands, settings)
     pairs = computed_once(pairs, {
         "contains_brand": F.contains(F.col("_hyphenless"), F.col("brand_token")),
         "edit_dist": edit_distance(F.col("sld_norm"), F.col("brand_token")),
     })
-    pairs = computed_once(pairs, {
+    return pairs.withColumn("attack_type", attack_type(
+        settings.scoring, F.col("contains_brand"), F.col("has_combo_term"), F.col("edit_dist"),
+        F.col("folded")))
+
+
+def scored_pairs(rows: DataFrame, brands: DataFrame, terms: DataFrame,
+                 settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every (row, brand) pair with all features, score, type and severity."""
+    pairs = computed_once(compared_pairs(rows, brands, terms, settings), {
         "jw_sim": jaro_winkler_batched(F.col("sld_norm"), F.col("brand_token"))})
-    return _finish(pairs, cfg)
+    return _finish(pairs, settings.scoring)
 
 
 def _finish(pairs: DataFrame, cfg: ScoringConfig) -> DataFrame:

@@ -9,7 +9,7 @@ folded against digit look-alikes, and sightings are deduplicated by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctsentry import schemas
@@ -28,8 +28,17 @@ DOMAINS_PATH = "$.data.leaf_cert.all_domains"
 
 
 def parse_line(line: Column) -> Column:
-    """A staged line as a VARIANT; null for empty, truncated or non-JSON text."""
-    return F.try_parse_json(F.trim(line))
+    """A staged line as a VARIANT; null unless it is exactly one JSON value.
+
+    The parser ignores what follows a complete value. Text after it breaks at
+    least one of two enclosing forms, a list of one element and an object, so the
+    line has to parse in both. A key that repeats keeps its last value.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"value":'), line, F.lit("}")))
+    alone = F.variant_get(listed, "$[1]", "variant").isNull() & keyed.isNotNull()
+    return F.when(alone, F.variant_get(listed, "$[0]", "variant"))
 
 
 def raw_load(lines: DataFrame, loaded_at: Column | None = None) -> DataFrame:

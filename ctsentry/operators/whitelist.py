@@ -3,7 +3,7 @@
 A name is whitelisted when it equals an entry or ends with '.' plus an entry.
 For an entry of k labels that is the same as "the last k labels of the name
 equal the entry", so the theta join becomes one equi-join per distinct label
-count: hash joins (broadcast when the whitelist is checked small), never a
+count, which Spark broadcasts or shuffles by the size of the whitelist, never a
 nested loop over names times entries.
 """
 
@@ -14,8 +14,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ctsentry.config import DEFAULT_SETTINGS, Settings
-from ctsentry.functions.dimensions import collect_bounded, maybe_broadcast
 from ctsentry.operators.silver import SILVER_CTES
 
 
@@ -32,66 +30,36 @@ def _suffix(domain, k: int):
     return F.substring_index(domain, ".", -k)
 
 
-def _entries_by_label_count(legit: DataFrame, settings: Settings):
+def _entries_by_label_count(legit: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Whitelist entries with their label count, and the counts that occur (127 at most)."""
     entries = (legit.select("legit_domain").filter(F.col("legit_domain").isNotNull())
                     .distinct()
                     .withColumn("_k", _label_count(F.col("legit_domain"))))
-    ks = [r["_k"] for r in collect_bounded(entries.select("_k").distinct(),
-                                           settings.max_inline_dimension_rows,
-                                           "whitelist label counts")]
-    return entries, sorted(ks)
+    return entries, sorted(r["_k"] for r in entries.select("_k").distinct().collect())
 
 
-def whitelisted(domain, entries: list[str]):
-    """True when ``domain`` equals an entry or ends with '.' plus one (false for null).
-
-    Entries are grouped by label count k; each group is one set lookup of the
-    domain's last k labels, which Spark evaluates as a hash-set test.
-    """
-    by_k: dict[int, list[str]] = {}
-    for e in entries:
-        by_k.setdefault(e.count(".") + 1, []).append(e)
-    tests = [_suffix(domain, k).isin(*sorted(group)) for k, group in sorted(by_k.items())]
-    if not tests:
-        return F.lit(False)
-    return F.coalesce(reduce(lambda a, b: a | b, tests), F.lit(False))
-
-
-def drop_whitelisted(rows: DataFrame, legit: DataFrame,
-                     settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def drop_whitelisted(rows: DataFrame, legit: DataFrame) -> DataFrame:
     """Remove rows whose ``domain`` is a whitelist entry or a subdomain of one.
 
-    The whitelist applies across brands. A whitelist within the inline limit
-    becomes a filter next to the scan; a larger one is anti-joined, one hash
-    join per label count.
+    The whitelist applies across brands: one hash anti-join per label count.
     """
-    limit = settings.max_inline_dimension_rows
-    distinct = legit.select("legit_domain").filter(F.col("legit_domain").isNotNull()).distinct()
-    small = distinct.limit(limit + 1).collect()
-    if len(small) <= limit:
-        return rows.filter(~whitelisted(F.col("domain"), [r["legit_domain"] for r in small]))
-    entries, ks = _entries_by_label_count(legit, settings)
-    limit = settings.max_inline_dimension_rows
+    entries, ks = _entries_by_label_count(legit)
     kept = rows
     for k in ks:
-        side = maybe_broadcast(
-            entries.filter(F.col("_k") == k).select(F.col("legit_domain").alias(f"_wl{k}")),
-            limit)
+        side = entries.filter(F.col("_k") == k).select(F.col("legit_domain").alias(f"_wl{k}"))
         kept = kept.join(side, _suffix(kept["domain"], k) == side[f"_wl{k}"], "left_anti")
     return kept
 
 
-def whitelist_hits(rows: DataFrame, legit: DataFrame,
-                   settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def whitelist_hits(rows: DataFrame, legit: DataFrame) -> DataFrame:
     """For each whitelist row, how many silver rows (and distinct domains) it suppresses."""
     entries = legit.select("brand_name", "legit_domain").distinct()
     labelled = entries.withColumn("_k", _label_count(F.col("legit_domain")))
-    _, ks = _entries_by_label_count(legit, settings)
-    limit = settings.max_inline_dimension_rows
+    _, ks = _entries_by_label_count(legit)
     names = rows.select("domain").filter(F.col("domain").isNotNull())
     matches = []
     for k in ks:
-        side = maybe_broadcast(labelled.filter(F.col("_k") == k).drop("_k"), limit)
+        side = labelled.filter(F.col("_k") == k).drop("_k")
         keyed = names.select("domain", _suffix(F.col("domain"), k).alias("_suffix"))
         matches.append(keyed.join(side, keyed["_suffix"] == side["legit_domain"])
                             .select("brand_name", "legit_domain", "domain"))

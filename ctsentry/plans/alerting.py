@@ -112,8 +112,16 @@ def _pairs(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
         "cert_sha256", "domain", "brand_name", *cols)
 
 
+def _compared(spark: SparkSession, tables_dir: str, column: str) -> DataFrame:
+    """One feature of every pair that needs no similarity score."""
+    return scoring.compared_pairs(
+        pipeline.kept_from_tables(spark, tables_dir), tables.brands(spark, tables_dir),
+        tables.combo_terms(spark, tables_dir)).select("cert_sha256", "domain", "brand_name",
+                                                      column)
+
+
 def run_pair_edit_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _pairs(spark, tables_dir, "edit_dist")
+    return _compared(spark, tables_dir, "edit_dist")
 
 
 def run_pair_jaro_winkler(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +129,7 @@ def run_pair_jaro_winkler(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_pair_contains_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _pairs(spark, tables_dir, "contains_brand")
+    return _compared(spark, tables_dir, "contains_brand")
 
 
 def run_combo_term_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +140,7 @@ def run_combo_term_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_attack_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _pairs(spark, tables_dir, "attack_type")
+    return _compared(spark, tables_dir, "attack_type")
 
 
 def run_threat_score(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -139,7 +139,7 @@ def _collect_log(spark: SparkSession, tables_dir: str, log: dict, tokens: list[s
                                    "url string, start_index bigint, end_index bigint")
     scanned = catalog.scan_entries(tables.log_entries(spark, tables_dir), ranges)
     names = spark.createDataFrame([(log["url"], log["name"])], "url string, description string")
-    decoded = collect.with_source_names(collect.decoded_entries(scanned), names, settings)
+    decoded = collect.with_source_names(collect.decoded_entries(scanned), names)
     entries_path = os.path.join(paths["entries"], part)
     (collect.flag_candidates(decoded, tokens, settings).select(*FLAGGED_COLUMNS)
         .write.mode("errorifexists").parquet(entries_path))

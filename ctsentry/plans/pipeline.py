@@ -28,7 +28,7 @@ def kept_from_tables(spark: SparkSession, tables_dir: str,
                      settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """SILVER rows that survive the whitelist."""
     legit = whitelist.legit_domains(tables.brands(spark, tables_dir))
-    return whitelist.drop_whitelisted(silver_from_tables(spark, tables_dir), legit, settings)
+    return whitelist.drop_whitelisted(silver_from_tables(spark, tables_dir), legit)
 
 
 def alerts_from_tables(spark: SparkSession, tables_dir: str,
@@ -42,7 +42,7 @@ def alerts_from_silver(spark: SparkSession, tables_dir: str, silver_df: DataFram
                        extra_columns: list[str] | None = None) -> DataFrame:
     brands = tables.brands(spark, tables_dir)
     legit = whitelist.legit_domains(brands)
-    kept = whitelist.drop_whitelisted(silver_df, legit, settings)
+    kept = whitelist.drop_whitelisted(silver_df, legit)
     return scoring.alerts(kept, brands, tables.combo_terms(spark, tables_dir), settings,
                           extra_columns=extra_columns)
 

@@ -28,7 +28,7 @@ from ctsentry.streaming.keyed import merge_into
 
 def _score(silver_rows: DataFrame, brands: DataFrame, terms: DataFrame,
            settings: Settings) -> DataFrame:
-    kept = whitelist.drop_whitelisted(silver_rows, whitelist.legit_domains(brands), settings)
+    kept = whitelist.drop_whitelisted(silver_rows, whitelist.legit_domains(brands))
     return scoring.alerts(kept, brands, terms, settings)
 
 

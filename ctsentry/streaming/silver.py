@@ -40,7 +40,7 @@ def silver_batch(raw_batch: DataFrame, loaded_at=None) -> DataFrame:
 
 def gold_batch(silver_rows: DataFrame, brands: DataFrame, terms: DataFrame,
                settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    kept = whitelist.drop_whitelisted(silver_rows, whitelist.legit_domains(brands), settings)
+    kept = whitelist.drop_whitelisted(silver_rows, whitelist.legit_domains(brands))
     return scoring.alerts(kept, brands, terms, settings, extra_columns=["file_name"])
 
 
@@ -64,7 +64,7 @@ def rebuild_generation(spark: SparkSession, silver_path: str, generation_path: s
     folders = [f"{silver_path}/batch_id={i}" for i in ids]
     rows = (spark.read.option("basePath", silver_path).parquet(*folders)
                  .select(*schemas.SILVER.fieldNames(), "file_name", "batch_id"))
-    kept = whitelist.drop_whitelisted(rows, whitelist.legit_domains(brands), settings)
+    kept = whitelist.drop_whitelisted(rows, whitelist.legit_domains(brands))
     alerts = scoring.alerts(kept, brands, terms, settings,
                             extra_columns=["file_name", "batch_id"])
     alerts.write.mode("overwrite").partitionBy("batch_id").parquet(generation_path)

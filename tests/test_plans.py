@@ -1,18 +1,19 @@
 """Physical plans have the shape the jobs are designed for."""
 
-from ctsentry.plans import collector, pipeline
+from ctsentry.plans import alerting, collector, pipeline
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_alert_plan_has_no_join_and_no_python(spark, sf001):
+def test_alert_plan_joins_only_the_whitelist_and_runs_no_python(spark, sf001):
     plan = _plan(pipeline.alerts_from_tables(spark, sf001))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "ArrowEvalPython",
                 "BatchEvalPython"):
         assert bad not in plan
-    assert "Join" not in plan
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and all("HashJoin" in line and "LeftAnti" in line for line in joins)
     assert "WindowGroupLimit" in plan
 
 
@@ -26,3 +27,15 @@ def test_collector_decoding_does_not_shuffle_entries(spark, sf001):
     plan = _plan(collector.run_decode_certificates(spark, sf001))
     assert "Exchange" not in plan
     assert "MapInArrow" in plan or "PythonMapInArrow" in plan
+
+
+def test_pair_features_without_similarity_run_no_python(spark, sf001):
+    for job in (alerting.run_pair_edit_distance, alerting.run_pair_contains_brand,
+                alerting.run_attack_type):
+        assert "EvalPython" not in _plan(job(spark, sf001))
+
+
+def test_entry_ranges_reach_the_scan(spark, sf001):
+    plan = _plan(collector.run_ct_entries_scan(spark, sf001))
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "EqualTo(log_url" in pushed and "GreaterThanOrEqual(entry_index" in pushed

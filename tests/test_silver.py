@@ -93,3 +93,24 @@ def test_raw_rerun_skips_loaded_files(spark, tmp_path):
     stores.append_raw(silver.raw_load(lines), path)
     stores.append_raw(silver.raw_load(lines), path)
     assert stores.read_raw(spark, path).count() == 1
+
+
+def test_numbers_beyond_any_time_give_null(spark):
+    # made-up messages with times no calendar holds
+    lines = [json.dumps({"data": {"seen": 1}}).replace("1", n)
+             for n in ("1e20", "99999999999999999999", "9223372036854775808", "1e300", "1700000000")]
+    raw = silver.raw_load(spark.createDataFrame([("f", x) for x in lines],
+                                                "file_name string, line string"))
+    seen = [r.seen_at for r in silver.extract_fields(raw).collect()]
+    assert seen[:4] == [None] * 4 and str(seen[4]) == "2023-11-14 22:13:20"
+
+
+def test_a_line_is_exactly_one_json_value(spark):
+    # made-up lines
+    bad = ['{"a":1}{"b":2}', "1 2", "true false", '{"a":1} x', "1],[2", '1},{"value":2', "1, 2",
+           "", "  ", "{", "1,"]
+    good = ['{"a":1,"a":2}', ' {"a": [1, 2]} ', "1", "[1, 2]", "null", '"x"', "[]"]
+    lines = spark.createDataFrame([("f", x) for x in bad + good], "file_name string, line string")
+    assert silver.raw_load(lines).count() == len(good)
+    rejected = silver.raw_quarantine(lines).filter("reason = 'invalid_json'")
+    assert sorted(r.line for r in rejected.collect()) == sorted(bad)
