@@ -14,7 +14,7 @@ import json
 import os
 import struct
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -217,11 +217,16 @@ class Decoder:
     def __init__(self, merge_list: MergeList):
         self.table = merge_list
 
-    def text(self, ids: Iterable[int]) -> Iterator[str]:
-        """Readable text, piece by piece: a space after each word, broken characters as U+FFFD."""
+    def text(self, ids: Sequence[int], together: int = 4096) -> Iterator[str]:
+        """Readable text, piece by piece: a space after each word, broken characters as U+FFFD.
+
+        Each piece comes from ``together`` tokens; a character that they leave
+        unfinished waits for the next ones.
+        """
         state = codecs.getincrementaldecoder("utf-8")("replace")
-        for token in ids:
-            yield state.decode(self.table.bytes[token])
+        for first in range(0, len(ids), together):
+            yield state.decode(b"".join(map(self.table.bytes.__getitem__,
+                                            ids[first:first + together])))
         yield state.decode(b"", final=True)
 
     def token_names(self, ids: Iterable[int]) -> str:

@@ -61,6 +61,13 @@ def test_decoded_text_restores_words(spark, tokenizer):
     assert texts[3] == "hello , world 's 4 2 ! " and texts[0] == texts[1] == ""
 
 
+def test_characters_split_between_pieces_are_whole(tokenizer):
+    merges = bpe.MergeList(tokenizer)
+    ids = bpe.Encoder(merges).encode("中文 😀‍👩 ħŋ").tolist()
+    decoder = bpe.Decoder(merges)
+    assert "".join(decoder.text(ids, together=1)) == "".join(decoder.text(ids)) == "中文 😀‍👩 ħŋ "
+
+
 def test_every_token_lies_in_one_full_sequence(spark, tokenizer):
     library = Tokenizer.from_str(tokenizer)
     rows = packing.pack(_documents(spark), tokenizer, length=64).collect()
