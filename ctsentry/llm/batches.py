@@ -16,13 +16,15 @@ from pyspark.sql.types import StructType
 
 from ctsentry.session import pickle_by_value
 
-#: Bytes of text that one slice holds, unless a single text is longer.
+#: Bytes of text, or members of lists, that one slice holds, unless a single one is longer.
 SLICE_BYTES = 2 << 20
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batch in consecutive slices of at most ``SLICE_BYTES`` of text, one row at least."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
+    """The batch in consecutive slices of at most ``SLICE_BYTES`` in ``column``, one row at least."""
+    values = batch.column(column)
+    size_of = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    sizes = pc.fill_null(size_of(values), 0).to_pylist()
     start = held = 0
     for row, size in enumerate(sizes):
         if row > start and held + size > SLICE_BYTES:

@@ -14,16 +14,17 @@ import json
 import os
 import struct
 import unicodedata
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from ctsentry.llm.batches import add_text_columns
+from ctsentry.llm.batches import add_text_columns, text_slices
 from ctsentry.session import pickle_by_value
 
 #: Words kept with their tokens, twice over: full stores go once their words are not met again.
@@ -212,26 +213,32 @@ class Encoder:
 
 
 class Decoder:
-    """Turns token ids back into text."""
+    """Turns lists of token ids back into texts."""
 
     def __init__(self, merge_list: MergeList):
-        self.table = merge_list
+        places = range(max(merge_list.names) + 1)
+        self.names = pa.array([merge_list.names.get(i) for i in places], pa.string())
+        self.bytes = pa.array([merge_list.bytes.get(i) for i in places], pa.binary())
+
+    @staticmethod
+    def _joined(ids: pa.ListArray, values: pa.Array, between: str | bytes) -> pa.Array:
+        ends = np.cumsum([0, *ids.value_lengths().to_pylist()]).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(ends, values.take(ids.flatten())), between)
 
-    def text(self, ids: Sequence[int], together: int = 4096) -> Iterator[str]:
-        """Readable text, piece by piece: a space after each word, broken characters as U+FFFD.
+    def texts(self, ids: pa.ListArray, together: int = 1 << 16) -> Iterator[str]:
+        """Readable texts: a space after each word, broken characters as U+FFFD.
 
-        Each piece comes from ``together`` tokens; a character that they leave
+        Bytes are read ``together`` at a time; a character that they leave
         unfinished waits for the next ones.
         """
-        state = codecs.getincrementaldecoder("utf-8")("replace")
-        for first in range(0, len(ids), together):
-            yield state.decode(b"".join(map(self.table.bytes.__getitem__,
-                                            ids[first:first + together])))
-        yield state.decode(b"", final=True)
+        for joined in self._joined(ids, self.bytes, b""):
+            data, state = joined.as_py(), codecs.getincrementaldecoder("utf-8")("replace")
+            yield "".join([state.decode(data[i:i + together])
+                           for i in range(0, len(data), together)] + [state.decode(b"", True)])
 
-    def token_names(self, ids: Iterable[int]) -> str:
+    def token_names(self, ids: pa.ListArray) -> pa.StringArray:
         """The names of the tokens between spaces: what a tokenizer without a decoder gives."""
-        return " ".join(map(self.table.names.__getitem__, ids))
+        return self._joined(ids, self.names, " ")
 
 
 def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -266,14 +273,12 @@ def decode_tokens(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(shared.value)
         for batch in batches:
-            for first in range(0, batch.num_rows, 200):
-                part = batch.slice(first, 200)
-                ids = [x or [] for x in part.column("token_ids").to_pylist()]
+            for part in text_slices(batch, "token_ids"):
+                ids = part.column("token_ids")
                 yield pa.RecordBatch.from_arrays(
-                    [*[part.column(f.name) for f in kept],
-                     pa.array([decoder.token_names(x) for x in ids], pa.string()),
-                     pa.array(["".join(decoder.text(x)) for x in ids], pa.string())],
-                    names=out.names)
+                    [*[part.column(f.name) for f in kept], decoder.token_names(ids),
+                     pa.array(decoder.texts(ids), pa.string())], names=out.names)
 
-    pickle_by_value(__name__)
-    return encoded.select(*[f"`{f.name}`" for f in kept], F.col("token_ids")).mapInArrow(run, out)
+    pickle_by_value(__name__, "ctsentry.llm.batches")
+    ids = F.coalesce("token_ids", F.array().cast("array<int>")).alias("token_ids")
+    return encoded.select(*[f"`{f.name}`" for f in kept], ids).mapInArrow(run, out)

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,6 +28,10 @@ def _documents(spark, texts=ODD_TEXTS):
                                  "doc_id long, text string, tokens array<int>, start int")
 
 
+def _id_lists(*ids):
+    return pa.array(ids, pa.list_(pa.int32()))
+
+
 def test_encoding_equals_the_library(tokenizer):
     library, merges = Tokenizer.from_str(tokenizer), bpe.MergeList(tokenizer)
     encoder, decoder = bpe.Encoder(merges), bpe.Decoder(merges)
@@ -39,7 +44,8 @@ def test_encoding_equals_the_library(tokenizer):
     for text in texts:
         ids = library.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text).tolist() == ids
-        assert decoder.token_names(ids) == library.decode(ids, skip_special_tokens=False)
+        assert (decoder.token_names(_id_lists(ids))[0].as_py()
+                == library.decode(ids, skip_special_tokens=False))
 
 
 def test_tokens_are_handed_on_before_a_word_ends(tokenizer):
@@ -63,9 +69,10 @@ def test_decoded_text_restores_words(spark, tokenizer):
 
 def test_characters_split_between_pieces_are_whole(tokenizer):
     merges = bpe.MergeList(tokenizer)
-    ids = bpe.Encoder(merges).encode("中文 😀‍👩 ħŋ").tolist()
+    ids = _id_lists([], bpe.Encoder(merges).encode("中文 😀‍👩 ħŋ").tolist())
     decoder = bpe.Decoder(merges)
-    assert "".join(decoder.text(ids, together=1)) == "".join(decoder.text(ids)) == "中文 😀‍👩 ħŋ "
+    assert (list(decoder.texts(ids, together=1)) == list(decoder.texts(ids))
+            == ["", "中文 😀‍👩 ħŋ "])
 
 
 def test_every_token_lies_in_one_full_sequence(spark, tokenizer):
