@@ -154,7 +154,7 @@ def _collect_log(spark: SparkSession, tables_dir: str, log: dict, tokens: list[s
 
 
 def collect_once(spark: SparkSession, tables_dir: str, work_dir: str,
-                 settings: Settings = DEFAULT_SETTINGS) -> dict:
+                 settings: Settings = DEFAULT_SETTINGS, offsets: DataFrame | None = None) -> dict:
     """One collector cycle that reads everything unread of the followed logs.
 
     Each followed log (at most ``followed_logs`` of them) runs as its own
@@ -163,11 +163,15 @@ def collect_once(spark: SparkSession, tables_dir: str, work_dir: str,
     (``funnel/log=N``). A log whose job fails is reported in ``failed`` and
     keeps its saved offset; the others go on. New read positions
     (``offsets``) are written last, once the files of the logs they advance
-    exist, so a crash replays the cycle rather than losing entries.
+    exist, so a crash replays the cycle rather than losing entries. The next
+    cycle goes on from there when it gets them as ``offsets`` (url, next_index);
+    without, a cycle starts from the stored ``log_offsets``.
     """
+    if offsets is None:
+        offsets = tables.log_offsets(spark, tables_dir)
     followed = followed_logs(spark, tables_dir, settings)
     ranges = catalog.catch_up_ranges(followed, tables.log_heads(spark, tables_dir),
-                                     tables.log_offsets(spark, tables_dir))
+                                     offsets)
     logs = [{"position": i, "url": r["url"], "name": r["name"], "start": r["start_index"],
              "end": r["end_index"]}
             for i, r in enumerate(followed.join(ranges, "url").orderBy("log_rank").collect())]
@@ -183,7 +187,7 @@ def collect_once(spark: SparkSession, tables_dir: str, work_dir: str,
                 done.append((url, log["end"]))
             except Exception as error:
                 failed.append((url, repr(error)))
-    saved = catalog.saved_offsets(tables.log_offsets(spark, tables_dir))
+    saved = catalog.saved_offsets(offsets)
     advanced = spark.createDataFrame(done, "url string, _done bigint")
     new_offsets = (saved.join(advanced, "url", "full")
                         .select("url", F.greatest("_done", "next_index").alias("next_index")))
@@ -192,6 +196,15 @@ def collect_once(spark: SparkSession, tables_dir: str, work_dir: str,
     return paths
 
 
+def _collect_all(spark: SparkSession, tables_dir: str, work_dir: str | None) -> dict:
+    """One cycle in which every followed log must succeed; otherwise an error names the others."""
+    paths = collect_once(spark, tables_dir, work_dir or scratch_path(spark, "collector"))
+    if paths["failed"]:
+        raise RuntimeError("logs not collected: "
+                           + "; ".join(f"{url}: {error}" for url, error in paths["failed"]))
+    return paths
+
+
 def _read_parts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("basePath", root).parquet(root).drop("log")
 
@@ -199,7 +212,7 @@ def _read_parts(spark: SparkSession, root: str) -> DataFrame:
 def run_collect_candidates(spark: SparkSession, tables_dir: str,
                            work_dir: str | None = None) -> DataFrame:
     """The kept certificates of one catch-up cycle, as stored by the collector."""
-    paths = collect_once(spark, tables_dir, work_dir or scratch_path(spark, "collector"))
+    paths = _collect_all(spark, tables_dir, work_dir)
     kept = _read_parts(spark, paths["entries"]).filter("kept")
     return collect.message_columns(kept, ["hits"]).select(*CANDIDATE_COLUMNS)
 
@@ -207,7 +220,7 @@ def run_collect_candidates(spark: SparkSession, tables_dir: str,
 def run_stage_write(spark: SparkSession, tables_dir: str,
                     work_dir: str | None = None) -> DataFrame:
     """The staged lines one collector cycle writes, read back from the files."""
-    paths = collect_once(spark, tables_dir, work_dir or scratch_path(spark, "collector"))
+    paths = _collect_all(spark, tables_dir, work_dir)
     if paths["staged"]:
         return collect.read_stage(spark, paths["stage"])
     return spark.createDataFrame([], "file_name string, line string")

@@ -1,5 +1,7 @@
 """The batch collector cycle: one failing log keeps its offset, the others advance."""
 
+import pytest
+
 from ctsentry.plans import collector
 
 
@@ -35,3 +37,23 @@ def test_cycle_counts_and_stage(spark, sf001, tmp_path):
     assert lines.count() == kept
     per_file = lines.groupBy("file_name").count().collect()
     assert all(1 <= r["count"] <= 200 for r in per_file)
+
+
+def test_next_cycle_goes_on_from_the_offsets_of_the_last(spark, sf001, tmp_path):
+    first = collector.collect_once(spark, sf001, str(tmp_path / "first"))
+    offsets = spark.read.parquet(first["offsets"])
+    second = collector.collect_once(spark, sf001, str(tmp_path / "second"), offsets=offsets)
+    assert collector._read_parts(spark, first["entries"]).count() > 0
+    assert collector._read_parts(spark, second["entries"]).count() == 0
+    assert (sorted(map(tuple, spark.read.parquet(second["offsets"]).collect()), key=str)
+            == sorted(map(tuple, offsets.collect()), key=str))
+
+
+def test_failing_log_is_no_short_result(spark, sf001, monkeypatch):
+    def fail(*args):
+        raise RuntimeError("made-up transport failure")
+
+    monkeypatch.setattr(collector, "_collect_log", fail)
+    for job in (collector.run_collect_candidates, collector.run_stage_write):
+        with pytest.raises(RuntimeError, match="made-up transport failure"):
+            job(spark, sf001)
