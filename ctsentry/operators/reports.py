@@ -82,25 +82,17 @@ def top_alert_domains(alerts: DataFrame, k: int = 20) -> DataFrame:
             .withColumn("domain_rank", F.col("domain_rank").cast("int")))
 
 
-def approx_distinct_names_daily(silver: DataFrame, rsd: float = 0.01,
-                                exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct names per UTC day.
-
-    One HyperLogLog++ pass estimates every day. Days whose estimate is small
-    (where sketch collisions would show) get an exact distinct count, computed
-    only over those days' rows; the day list is one row per day, which adaptive
-    execution broadcasts when it is small.
+def approx_distinct_names_daily(silver: DataFrame, log2_entries: int = 14) -> DataFrame:
+    """Approximate distinct names per UTC day, in one pass.
+
+    A Theta sketch keeps up to ``2 ** log2_entries`` name hashes of a day: up to
+    there the count is exact, beyond it the standard error is under 1%.
     """
-    days = silver.filter(F.col("seen_at").isNotNull()).select(
-        F.to_date("seen_at").alias("seen_day"), "domain")
-    estimate = days.groupBy("seen_day").agg(
-        F.approx_count_distinct("domain", rsd).alias("names"))
-    small_days = estimate.filter(F.col("names") < exact_below).select("seen_day")
-    exact = (days.join(small_days, "seen_day", "left_semi")
-                 .groupBy("seen_day").agg(F.countDistinct("domain").alias("_exact")))
-    return (estimate.join(exact, "seen_day", "left")
-                    .select("seen_day",
-                            F.coalesce("_exact", "names").cast("bigint").alias("names")))
+    # a sketch skips empty strings, so each name goes in behind a dot
+    names = F.theta_sketch_agg(F.concat(F.lit("."), F.col("domain")), log2_entries)
+    return (silver.filter(F.col("seen_at").isNotNull())
+                  .groupBy(F.to_date("seen_at").alias("seen_day"))
+                  .agg(F.theta_sketch_estimate(names).cast("bigint").alias("names")))
 
 
 def approx_score_quantiles(alerts: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -22,6 +22,16 @@ def test_distinct_names_per_day_within_bounds(spark, sf01):
             assert abs(got[day] - n) <= 0.05 * n
 
 
+def test_distinct_names_are_exact_when_few_and_close_when_many(spark):
+    rows = spark.range(200000).select(
+        F.when(F.col("id") < 100, F.timestamp_seconds(F.lit(0)))
+         .when(F.col("id") < 199990, F.timestamp_seconds(F.lit(86400))).alias("seen_at"),
+        F.when(F.col("id") == 0, "").otherwise(F.col("id").cast("string")).alias("domain"))
+    few, many = [r.names for r in reports.approx_distinct_names_daily(rows.union(rows))
+                 .orderBy("seen_day").collect()]
+    assert few == 100 and abs(many - 199890) < 0.05 * 199890
+
+
 def test_score_quantiles_within_one_percent_rank(spark, sf01):
     alerts = pipeline.alerts_from_tables(spark, sf01)
     got = {r.brand_name: r for r in reports.approx_score_quantiles(alerts).collect()}
