@@ -3,7 +3,8 @@
 A tokenizer's vocabulary holds what people write, so words and names take few
 tokens while random strings take about one for every two characters. Strings
 with few characters for each token are reported, unless they are digests or
-identifiers of a known form.
+identifiers of a known form. Names of one case take a stricter ratio, since rare
+and invented words take more tokens than usual ones.
 """
 
 from __future__ import annotations
@@ -31,14 +32,16 @@ _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: Digests of the usual lengths, UUIDs, times, and words or short numbers in any joined form.
+#: Digests of the usual lengths, UUIDs, times and numbers.
 _KNOWN = re.compile(r"""
     (?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}
       |[0-9a-fA-F]{128})
     |[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}
-    |(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|(?<![0-9])[0-9]{1,4}(?![0-9])|[-+/_=])++
     |[0-9]{4}-?[0-9]{2}-?[0-9]{2}T[0-9-]+Z?
     |[0-9+/_=-]+""", re.VERBOSE)
+#: Words of one case and short numbers in any joined form.
+_NAME = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|(?<![0-9])[0-9]{1,4}(?![0-9])|[-+/_=])++")
+_LETTERS = re.compile(r"[A-Za-z]+")
 
 #: The split pattern that belongs to the rank files.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -58,10 +61,13 @@ def read_ranks(spark: SparkSession, path: str | None = None) -> dict[bytes, int]
 class SecretScanner:
     """Finds secrets as ``(start, kind, end)`` in code points, ``kind`` as a place in ``KINDS``."""
 
-    def __init__(self, ranks: dict[bytes, int], least_ratio: float = 1.9):
+    def __init__(self, ranks: dict[bytes, int], least_ratio: float = 1.9,
+                 least_name_ratio: float = 1.7, least_joined_ratio: float = 1.5):
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
                                           special_tokens={})
         self.least_ratio = least_ratio
+        self.least_name_ratio = least_name_ratio
+        self.least_joined_ratio = least_joined_ratio
 
     def known_forms(self, text: str) -> Iterator[tuple[int, int, int]]:
         if ":" in text or "=" in text:
@@ -79,6 +85,12 @@ class SecretScanner:
         """Whether ``value`` takes so many tokens that nobody can have written it."""
         if _KNOWN.fullmatch(value):
             return False
+        if _NAME.fullmatch(value):
+            # numbers and separators take a token each, however readable the name
+            words = _LETTERS.findall(value)
+            least = self.least_name_ratio if value.isalnum() else self.least_joined_ratio
+            return sum(map(len, words)) < least * sum(
+                len(self.encoding.encode_ordinary(word)) for word in words)
         return len(value) < self.least_ratio * len(self.encoding.encode_ordinary(value))
 
     def scan(self, text: str) -> list[tuple[int, int, int]]:
