@@ -42,6 +42,11 @@ _KNOWN = re.compile(r"""
 #: Words of one case and short numbers in any joined form.
 _NAME = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|(?<![0-9])[0-9]{1,4}(?![0-9])|[-+/_=])++")
 _LETTERS = re.compile(r"[A-Za-z]+")
+#: What separators join: UUIDs stay whole.
+_PART = re.compile(r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+                   r"(?![0-9A-Za-z])|[A-Za-z0-9]+")
+#: Characters that a random string has at least.
+LEAST_LENGTH = 16
 
 #: The split pattern that belongs to the rank files.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -93,11 +98,32 @@ class SecretScanner:
                 len(self.encoding.encode_ordinary(word)) for word in words)
         return len(value) < self.least_ratio * len(self.encoding.encode_ordinary(value))
 
+    def random_parts(self, text: str, start: int, end: int,
+                     known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+        """Random stretches of a joined string: neighbouring parts that are not readable.
+
+        Parts that overlap a known form end a stretch, as readable ones do.
+        """
+        first = last = start
+        for m in [*_PART.finditer(text, start, end), None]:
+            if m and not any(a < m.end() and m.start() < b for a, _, b in known) and (
+                    not _KNOWN.fullmatch(m[0]) and len(m[0]) < self.least_ratio * len(
+                        self.encoding.encode_ordinary(m[0]))):
+                first, last = first if last > first else m.start(), m.end()
+                continue
+            if last - first >= LEAST_LENGTH and self.is_random(text[first:last]):
+                yield first, last
+            first = last
+
     def scan(self, text: str) -> list[tuple[int, int, int]]:
         found = sorted(self.known_forms(text))
-        extra = [(m.start(), 3, m.end()) for m in _CANDIDATE.finditer(text)
-                 if not any(a < m.end() and m.start() < b for a, _, b in found)
-                 and self.is_random(m.group())]
+        extra = []
+        for m in _CANDIDATE.finditer(text):
+            near = [s for s in found if s[0] < m.end() and m.start() < s[2]]
+            if not near and self.is_random(m.group()):
+                extra.append((m.start(), 3, m.end()))
+            else:
+                extra += [(a, 3, b) for a, b in self.random_parts(text, *m.span(), near)]
         return sorted(found + extra) if extra else found
 
 
