@@ -28,7 +28,14 @@ _EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++"
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-_NUMBER = r"[+(]?[0-9][\x20().0-9-]{5,}[0-9]"
+#: Groupings that show where a number ends: cards, phones, identity numbers.
+_GROUPED = (r"(?:[0-9]{4}(?:[\x20-][0-9]{4}){3}|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{5}"
+            r"|(?:\+[0-9]{1,3}[\x20.-]?|1[\x20.-])?(?:\([0-9]{3}\)[\x20.-]?|[0-9]{3}[\x20.-])"
+            r"[0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}-[0-9]{4}"
+            r"|0[1-9](?:[\x20.-][0-9]{2}){4}|0[1-9][0-9]{1,3}[\x20-][0-9]{5,8})(?![.-]?[0-9])")
+#: One of these, or digits up to the next of these or up to a space after seven digits in a row.
+_NUMBER = (rf"(?<![0-9]){_GROUPED}|[+(]?(?<![0-9])[0-9](?=[\x20().0-9-]{{5}})[0-9]*+"
+           rf"(?:(?!(?<=[0-9]{{7}})[\x20(]|\x20++{_GROUPED})[\x20().-]++[0-9]++)*+")
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 #: Characters before and after a number that are searched for telling words.
