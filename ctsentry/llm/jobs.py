@@ -128,7 +128,7 @@ def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(documents,
                                              personal_data.fit_number_shapes(documents))
     spans = F.col("personal_data")
-    known = F.filter(spans, lambda s: s["kind"] != "number")
+    known = F.filter(spans, lambda s: s["kind"].isin("email", "ip", "card", "phone"))
     return found.select(
         "doc_id", *[count_kind(spans, kind).alias(f"n_{kind}")
                     for kind in ("email", "ip", "card", "phone")],

@@ -1,8 +1,9 @@
 """Personal data in texts: known forms, and numbers that labelers agree on.
 
 Emails, addresses, cards and phone numbers of a valid form are always found.
-Other long numbers are judged by weak supervision. Labelers (patterns, lists of
-prefixes, words around the number) vote on every candidate of the corpus;
+Names and postal addresses are found by bounded word lists. Other long numbers are
+judged by weak supervision. Labelers (patterns, lists of prefixes, words around the
+number) vote on every candidate of the corpus;
 expectation-maximisation over the counts of vote patterns estimates how far each
 labeler can be trusted; a naive Bayes classifier over the shape of a number and
 its surroundings learns from the result. Everything runs in Spark's own
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ctsentry.llm.expressions import let, total
 
-KINDS = ["email", "ip", "card", "phone", "number"]
+KINDS = ["email", "ip", "card", "phone", "name", "address", "number"]
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 # Possessive quantifiers and look-behinds keep these linear on long runs of one kind of
@@ -44,6 +45,35 @@ _ABOUT_PEOPLE = r"(?i)\b(?:phone|tel|call|fax|mobile|contact|card|account|ssn|pa
 _ABOUT_THINGS = r"(?i)\b(?:isbn|doi|order|version|page|total|invoice|serial|item|rfc|no)\b"
 _CARD_PREFIX = r"^(?:4|5[1-5]|3[47]|6011|65)"
 
+#: Titles, usual first names and street words in English, German, French and Spanish.
+_TITLES = (r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?"
+           r"|Doña|Don)\b\.?")
+_FIRST_NAMES = "(?:" + "|".join("""
+    Adam Alan Albert Alejandro Alexander Alice Amanda Amy Ana Andrea Andreas Andrew Angela Anna Anne
+    Anthony Antoine Antonio Barbara Benjamin Bernd Brian Camille Carlos Carmen Carol Catherine
+    Charles Charlotte Christian Christine Christopher Claire Claudia Daniel David Deborah Diego
+    Donna Edward Elena Elizabeth Emily Emma Eric Eva Fernando Francisco Frank François Gabriel
+    George Hannah Hans Heinz Helen Helga Henry Isabel Isabelle Jack Jacques James Jane Javier Jean
+    Jennifer Jessica Joan Johannes John Jonathan Jorge José Joseph Juan Julia Julie Jürgen
+    Karen Karl Katharina Kevin Klaus Laura Linda Lisa Louis Lucía Luis Manuel Margaret Maria
+    María Marie Mark Markus Martin Mary Matthew Michael Michel Miguel Monika Nancy Nicolas Nicole
+    Olivia Pablo Patricia Patrick Paul Pedro Peter Petra Philippe Pierre Rachel Rebecca Richard
+    Robert Sabine Samuel Sandra Sarah Sofía Sophie Stefan Stephen Steven Susan Susanne Thomas
+    Ursula William Wolfgang""".split()) + r")\b"
+_WORD = r"\p{Lu}[\p{L}'’-]*\p{Ll}"
+_NAME = (rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:{_TITLES}\x20(?:{_TITLES}\x20)?{_WORD}"
+         rf"|{_FIRST_NAMES}\x20(?:\p{{Lu}}\.\x20)?{_WORD})(?:\x20{_WORD})?(?!\p{{L}})")
+_STREET = (r"(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Ct|Square|Terrace"
+           r"|Way|Place)\b")
+_STREET_BEFORE = r"(?:[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]alle|[Aa]venida|[Pp]laza|[Pp]aseo)\b"
+_ADDRESS = (rf"(?<![\p{{L}}\p{{N}}])(?:[0-9]{{1,5}}[A-Za-z]?,?\x20(?:{_WORD}\x20){{1,3}}{_STREET}"
+            rf"|[0-9]{{1,5}},?\x20{_STREET_BEFORE}(?:\x20\p{{L}}+){{0,3}}\x20{_WORD}(?!\p{{L}})"
+            rf"|{_STREET_BEFORE}(?:\x20\p{{L}}+){{0,3}}\x20{_WORD},?\x20[0-9]{{1,5}}(?![0-9])"
+            r"|\p{Lu}\p{Ll}+(?:straße|strasse|str\.|weg|platz|allee|gasse)\x20[0-9]{1,4}[a-z]?"
+            r"(?![\p{L}\p{N}]))")
+_PLACES = (r"\b(?:Street|Avenue|Road|University|College|School|Hospital|Airport|Station|Bridge|County"
+           r"|Island|Museum|Park|Prize|Company|Inc|Ltd|GmbH)\b")
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -147,6 +177,28 @@ def candidates(text: Column) -> Column:
     return F.when(text.rlike(r"[0-9]"), found).otherwise(F.array().cast(kind))
 
 
+def names_and_addresses(text: Column) -> Column:
+    """Spans of names and postal addresses that word lists vote for.
+
+    A title and a usual first name speak for a name, a word for a place against it.
+    Names without either, and streets without a number, are not found.
+    """
+    none = F.array().cast(SPANS)
+
+    def of_kind(kind: str, pattern: str, valid) -> Column:
+        return F.when(text.rlike(pattern), _spans(
+            text, pattern, valid, lambda value, start, end, gap: F.struct(
+                F.lit(kind).alias("kind"), start.alias("start"), end.alias("end")),
+            SPANS)).otherwise(none)
+
+    def votes(value: Column) -> Column:
+        return (value.rlike(rf"^{_TITLES}").cast("int") + value.rlike(_FIRST_NAMES).cast("int")
+                - 2 * value.rlike(_PLACES).cast("int"))
+
+    return F.concat(of_kind("name", _NAME, lambda v: votes(v) > 0),
+                    of_kind("address", _ADDRESS, lambda v: F.lit(True)))
+
+
 def vote_posteriors(counts: dict[str, float], rounds: int = 200) -> dict[str, float]:
     """How likely each pattern of votes means personal data, by expectation-maximisation.
 
@@ -209,11 +261,12 @@ def find_personal_data(documents: DataFrame, number_shapes: list[str]) -> DataFr
     """``documents`` with ``personal_data``: kind, start and end (exclusive) of each span.
 
     Spans come by kind, then by start, and count code points. Numbers of the given
-    shapes are added where no known form lies. Null and empty texts hold none.
+    shapes are added where nothing else lies. Null and empty texts hold none.
     """
     text = F.coalesce("text", F.lit(""))
     extra = F.filter(candidates(text), lambda c: c["shape"].isin(number_shapes))
-    spans = let(known_forms(text), lambda known: F.concat(known, F.transform(
+    named = F.concat(known_forms(text), names_and_addresses(text))
+    spans = let(named, lambda known: F.concat(known, F.transform(
         F.filter(extra, lambda c: ~F.exists(known, lambda k: (k["start"] < c["end"])
                                             & (c["start"] < k["end"]))),
         lambda c: F.struct(F.lit("number").alias("kind"), c["start"].alias("start"),
