@@ -135,11 +135,12 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every row of ``documents``.
+    """``(doc_id, fingerprint, label, component_id)`` for every row of ``documents``.
 
     ``component_id`` is the smallest id among all documents that chains of
     fingerprints at most ``radius`` bits apart reach; null only where none of them
-    has an id. Null, empty and blank texts share the fingerprint 0.
+    has an id. ``label`` is the group's smallest fingerprint, which tells groups apart
+    where ids repeat. Null, empty and blank texts share the fingerprint 0.
     """
     checkpoint_dir(documents.sparkSession)
     prints = (add_fingerprints(documents.select("doc_id", "text"), words)
@@ -150,8 +151,9 @@ def near_duplicate_groups(documents: DataFrame, words: int = 4, radius: int = 4)
     grouped = (first.join(labels, "fingerprint", "left")
                     .withColumn("label", F.coalesce("label", "fingerprint")))
     smallest = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    found = grouped.join(smallest, "label").select("fingerprint", "component_id")
-    return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    found = grouped.join(smallest, "label").select("fingerprint", "label", "component_id")
+    return (prints.join(found, "fingerprint")
+                  .select("doc_id", "fingerprint", "label", "component_id"))
 
 
 def keep_one_of_each(documents: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
@@ -162,9 +164,7 @@ def keep_one_of_each(documents: DataFrame, words: int = 4, radius: int = 4) -> D
     """
     groups = near_duplicate_groups(documents, words, radius)
     kept = (groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                  .groupBy("component_id", F.when(F.col("component_id").isNull(),
-                                                  F.col("fingerprint")).alias("_unnamed"))
-                  .agg(F.min("fingerprint").alias("_print"))
+                  .groupBy("label", "component_id").agg(F.min("fingerprint").alias("_print"))
                   .select(F.coalesce(F.col("component_id").cast("string"), F.lit(""))
                           .alias("_id"), "_print"))
     rows = (add_fingerprints(documents, words).withColumnRenamed("fingerprint", "_print")
