@@ -123,7 +123,7 @@ def known_forms(text: Column) -> Column:
     return F.concat(
         F.when(F.contains(text, F.lit("@")), of_kind("email", _EMAIL, lambda v: F.lit(True)))
         .otherwise(none),
-        F.when(text.rlike("[0-9]{2}|[0-9][. -][0-9]"), numbers).otherwise(none))
+        F.when(text.rlike(r"[0-9]{2}|[0-9][. -][0-9]|\+[0-9]"), numbers).otherwise(none))
 
 
 #: Each labeler votes + (personal), - (not) or 0 on a candidate ``c``.
