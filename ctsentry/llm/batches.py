@@ -45,18 +45,22 @@ def add_text_columns(documents: DataFrame, added: StructType,
     """
     pickle_by_value(start.__module__, __name__)
     new = {f.name.lower() for f in added.fields}
-    kept = [f for f in documents.schema.fields if f.name.lower() not in new]
-    source = documents.select(*[f"`{f.name}`" for f in kept])
-    names = [f.name for f in kept]
+    names = [f.name for f in documents.schema.fields]
+    kept = [i for i, name in enumerate(names) if name.lower() not in new]
+    text = next(i for i, name in enumerate(names) if name.lower() == "text")
+    # columns go by number, so that names with dots and the like do no harm
+    numbered = documents.toDF(*[f"_{i}" for i in range(len(names))])
+    source = numbered.select(*[f"_{i}" for i in kept])
+    out = StructType([*source.schema.fields, *added.fields])
+    out_names = out.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            for part in text_slices(batch):
-                texts = pc.fill_null(part.column("text"), "")
+            for part in text_slices(batch, f"_{text}"):
+                texts = pc.fill_null(part.column(f"_{text}"), "")
                 columns = [x if isinstance(x, pa.Array) else pa.array(x)
                            for x in compute(texts)]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, *columns], names=[*names, *[f.name for f in added.fields]])
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=out_names)
 
-    return source.mapInArrow(run, StructType(kept + added.fields))
+    return source.mapInArrow(run, out).toDF(*[names[i] for i in kept], *added.names)

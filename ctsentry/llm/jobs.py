@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctsentry.llm import (bpe, chat, credentials, packing, personal_data, quality_model,
-                          quality_rules, simhash, toxicity, vector_search)
+from ctsentry.llm import (alignment, best_fit, bpe, chat, credentials, packing, personal_data,
+                          quality_model, quality_rules, repair, simhash, toxicity, vector_search)
 from ctsentry.llm.bpe import read_tokenizer
 from ctsentry.sources.tables import table_path
 
@@ -50,6 +50,14 @@ def run_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "doc_tokens", "sequence_id", "offset")
 
 
+def run_best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every piece of every document in one of few sequences, with a checksum of its ids."""
+    packed = best_fit.pack_best_fit(corpus_table(spark, tables_dir, "documents"),
+                                    read_tokenizer(spark))
+    return packed.select("doc_id", "piece", "start", "length",
+                         F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def run_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of what they decode to."""
     tokenizer = read_tokenizer(spark)
@@ -122,6 +130,24 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
                              F.char_length("formatted").cast("long").alias("formatted_chars")))
 
 
+def run_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document."""
+    aligned = alignment.align_tokens(
+        corpus_table(spark, tables_dir, "documents").select("doc_id", "text"),
+        *alignment.read_tokenizers(spark))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.rate_links(aligned.select(
+        "doc_id", *alignment.COUNTS, digest.alias("groups_sha256"), "pairs", "uses"))
+
+
+def repair_digests(conversations: DataFrame) -> DataFrame:
+    """Faults and repairs of whole conversations, with a digest of the repaired turns."""
+    turns = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return repair.repair_conversations(conversations).select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.sha2(F.array_join(turns, "\n"), 256).alias("repaired_sha256"))
+
+
 def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every document: counts of the known forms, their digest, all spans."""
     documents = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -15,14 +15,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from ctsentry.llm.batches import add_text_columns, text_slices
-from ctsentry.llm.bpe import Encoder, MergeList
+from ctsentry.llm.batches import text_slices
 from ctsentry.llm.hashing import WordHasher
+from ctsentry.llm.words import WordTokens, kept_in_worker
 from ctsentry.session import pickle_by_value
 
-DIMENSIONS, BITS = 4, 15
+DIMENSIONS, BITS = 4, 12
+#: Rows looked at for each partition, to find where the partitions begin.
+SAMPLED_ROWS = 100
 PIECES = ("doc_id long, start long, length long, tokens binary, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -62,22 +63,48 @@ def project(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.floor((means + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64).T
 
 
-def along_curve(documents: DataFrame) -> DataFrame:
-    """``documents`` range-partitioned and sorted by their place on the curve.
+def copies_apart(places: np.ndarray, ids: pa.Array) -> np.ndarray:
+    """Places with 15 more bits from a hash of the id, so that many copies share no single place."""
+    mixed = ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64)
+    mixed = (mixed + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return places << 15 | (mixed >> np.uint64(49)).astype(np.int64)
 
-    Copies share a place; a hash of the id and the row's position tell them
-    apart, so a large group of copies still spreads over partitions.
-    """
 
-    def start():
-        hasher = WordHasher()
-        return lambda texts: [pa.array(hilbert_keys(project(*hasher.words(texts))))]
+def along_curve(documents: DataFrame) -> DataFrame:
+    """``documents`` (doc_id, text) partitioned and sorted by their place on the curve.
 
-    pickle_by_value(__name__, "ctsentry.llm.hashing")
-    placed = add_text_columns(documents, StructType([StructField("place", LongType())]), start)
-    placed = placed.withColumn("row", F.monotonically_increasing_id())
-    order = ["place", F.xxhash64("doc_id"), "row"]
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("place", "row")
+    A sample of rows tells where partitions begin, ``SAMPLED_ROWS`` for each of the
+    session's shuffle partitions, so that every text is read and placed only once more.
+    """
+    spark = documents.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    pickle_by_value(__name__, "ctsentry.llm.batches", "ctsentry.llm.hashing")
+
+    def placed(rows: DataFrame, bounds: np.ndarray, columns: str) -> DataFrame:
+        names = [column.split()[0] for column in columns.split(", ")]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hasher = WordHasher()
+            for batch in batches:
+                for part in text_slices(batch):
+                    ids, texts = part.column("doc_id"), part.column("text")
+                    place = copies_apart(
+                        hilbert_keys(project(*hasher.words(texts.fill_null("")))), ids)
+                    found = {"doc_id": ids, "text": texts, "place": pa.array(place),
+                             "part": pa.array(np.searchsorted(bounds, place, "right"), pa.int32())}
+                    yield pa.RecordBatch.from_pydict(
+                        {name: found[name] for name in names})
+
+        return rows.mapInArrow(run, columns)
+
+    share = min(1.0, SAMPLED_ROWS * partitions / max(1, documents.count()))
+    sample = placed(documents.sample(share, seed=1), np.zeros(0, np.int64), "place long")
+    places = np.sort(np.array([r["place"] for r in sample.collect()], np.int64))
+    bounds = places[np.arange(1, partitions) * len(places) // partitions] if len(places) else places
+    return (placed(documents, bounds, "doc_id long, text string, place long, part int")
+            .repartitionById(partitions, "part").sortWithinPartitions("place", "doc_id")
+            .select("doc_id", "text"))
 
 
 class Sequences:
@@ -126,10 +153,10 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int =
     ids) and where they lie in their sequence. Sequences are full; only what a
     task has left at its end goes into shorter ones, whose lengths are powers of two.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(MergeList(tokenizer))
+    shared = documents.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = kept_in_worker(shared, "encoder", lambda: WordTokens(shared.value["tokenizer"]))
         sequences = Sequences(length, TaskContext.get().partitionId() << 40)
         schema = pa.schema([(name, pa.binary() if kind == "binary" else pa.int64())
                             for name, kind in (c.split() for c in PIECES.split(", "))])
@@ -141,14 +168,14 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int =
 
         for batch in batches:
             for part in text_slices(batch):
-                found = [row for doc_id, text in zip(part.column("doc_id").to_pylist(),
-                                                     part.column("text").to_pylist())
-                         for row in sequences.add(doc_id, np.append(
-                             encoder.encode(text or ""), np.uint32(end_id)))]
+                ids, bounds = encoder.documents(part.column("text").fill_null(""), end_id)
+                found = [row for doc_id, begin, end in zip(part.column("doc_id").to_pylist(),
+                                                           bounds.tolist(), bounds[1:].tolist())
+                         for row in sequences.add(doc_id, ids[begin:end])]
                 if found:
                     yield rows(found)
         if last := list(sequences.finish()):
             yield rows(last)
 
-    pickle_by_value(__name__, "ctsentry.llm.batches", "ctsentry.llm.bpe")
+    pickle_by_value("ctsentry.llm.words")
     return along_curve(documents.select("doc_id", "text")).mapInArrow(run, PIECES)
