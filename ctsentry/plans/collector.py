@@ -3,7 +3,10 @@ stage certificate messages, and save read positions after the files exist."""
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +16,7 @@ from ctsentry.config import DEFAULT_SETTINGS, Settings
 from ctsentry.functions.text import prefilter_normalize
 from ctsentry.operators import catalog, collect, decode, prefilter
 from ctsentry.session import scratch_path
-from ctsentry.sources import tables
+from ctsentry.sources import batches, tables
 from ctsentry.streaming import ct_stream
 
 
@@ -196,6 +199,80 @@ def collect_once(spark: SparkSession, tables_dir: str, work_dir: str,
     return paths
 
 
+CYCLES = "log_url string, cycle int, first_index long, last_index long, seen long, kept long, " \
+         "next_index long, files string"
+
+
+def _cycles_path(state_dir: str, url: str) -> str:
+    return os.path.join(state_dir, "cycles", "log=" + hashlib.sha256(url.encode()).hexdigest()[:16])
+
+
+def _next_cycles(spark: SparkSession, tables_dir: str, state_dir: str, log: dict,
+                 tokens: list[str], settings: Settings) -> None:
+    """Collect one log in capped cycles until nothing is unread; each is recorded when it is done."""
+    root = _cycles_path(state_dir, log["url"])
+    done = batches.text_numbers(spark, root)
+    cycle, position = 1, log["start"]
+    if done:
+        cycle = done[-1] + 1
+        position = json.loads(batches.read_text(spark, f"{root}/{done[-1]}.json"))["next_index"]
+    entries = tables.log_entries(spark, tables_dir)
+    while found := catalog.next_entries(entries, log["url"], position, log["end"],
+                                        settings.collector.entries_per_cycle):
+        first, last = found
+        # files of an attempt that broke off stay where no record names them
+        files = os.path.join(state_dir, "files", uuid.uuid4().hex)
+        paths = {k: os.path.join(files, k) for k in ("entries", "stage", "funnel")}
+        _collect_log(spark, tables_dir, {**log, "start": first, "end": last + 1}, tokens, paths,
+                     settings)
+        seen, kept = _read_parts(spark, paths["funnel"]).agg(F.sum("seen"), F.sum("kept")).first()
+        position = last + 1
+        batches.write_text(spark, f"{root}/{cycle}.json", json.dumps({
+            "log_url": log["url"], "cycle": cycle, "first_index": first, "last_index": last,
+            "seen": seen, "kept": kept, "next_index": position, "files": files}) + "\n")
+        cycle += 1
+
+
+def resume_collection(spark: SparkSession, tables_dir: str, state_dir: str,
+                      settings: Settings = DEFAULT_SETTINGS) -> dict[str, str]:
+    """Collect all followed logs from where the last run stopped; returns the error of each failed log.
+
+    A log's first cycle starts at its position in ``log_offsets``. A cycle reads at most
+    ``entries_per_cycle`` entries, stages the kept messages and then saves the log's
+    position with its record under ``state_dir``; so a run that breaks off goes on
+    without a gap or a repeat. Logs are collected side by side. One that fails keeps
+    its position and does not stop the others.
+    """
+    ranges = catalog.catch_up_ranges(
+        followed := followed_logs(spark, tables_dir, settings), tables.log_heads(spark, tables_dir),
+        tables.log_offsets(spark, tables_dir))
+    logs = [{"position": 0, "url": r["url"], "name": r["name"], "start": r["start_index"],
+             "end": r["end_index"]} for r in followed.join(ranges, "url").collect()]
+    tokens = prefilter.token_list(tables.brands(spark, tables_dir))
+    with ThreadPoolExecutor(max_workers=max(1, len(logs))) as pool:
+        running = {log["url"]: pool.submit(_next_cycles, spark, tables_dir, state_dir, log, tokens,
+                                           settings) for log in logs}
+    return {url: repr(future.exception()) for url, future in running.items()
+            if future.exception()}
+
+
+def read_cycles(spark: SparkSession, state_dir: str) -> DataFrame:
+    """One row for each finished cycle of every log, with the folder of its ``files``."""
+    path = os.path.join(state_dir, "cycles")
+    if not batches.exists(spark, path):
+        return spark.createDataFrame([], CYCLES)
+    return spark.read.schema(CYCLES).option("pathGlobFilter", "*.json").json(f"{path}/*")
+
+
+def run_resumed_collection(spark: SparkSession, tables_dir: str,
+                           state_dir: str | None = None) -> DataFrame:
+    """All cycles until no stored entry of the followed logs is unread."""
+    state_dir = state_dir or scratch_path(spark, "collection")
+    if failed := resume_collection(spark, tables_dir, state_dir):
+        raise RuntimeError("logs not collected: " + "; ".join(map(": ".join, failed.items())))
+    return read_cycles(spark, state_dir).drop("files")
+
+
 def _collect_all(spark: SparkSession, tables_dir: str, work_dir: str | None) -> dict:
     """One cycle in which every followed log must succeed; otherwise an error names the others."""
     paths = collect_once(spark, tables_dir, work_dir or scratch_path(spark, "collector"))
@@ -246,8 +323,10 @@ def _follow(spark: SparkSession, tables_dir: str, out_dir: str,
     logs = followed_log_positions(spark, tables_dir, settings)
     tokens = prefilter.token_list(tables.brands(spark, tables_dir), settings)
     options = {"transport": "table", "entries_path": tables.table_path(tables_dir, "log_entries")}
-    ct_stream.follow_until_caught_up(spark, logs, options, out_dir,
-                                     os.path.join(out_dir, "checkpoint"), tokens, settings)
+    failed = ct_stream.follow_until_caught_up(spark, logs, options, out_dir,
+                                              os.path.join(out_dir, "checkpoint"), tokens, settings)
+    if failed:
+        raise RuntimeError("logs not followed: " + "; ".join(map(": ".join, failed.items())))
     return out_dir
 
 

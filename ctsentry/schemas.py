@@ -51,6 +51,8 @@ BRANDS = T.StructType([
 
 COMBO_TERMS = T.StructType([T.StructField("term", S)])
 
+PUBLIC_SUFFIXES = T.StructType([T.StructField("suffix", S)])
+
 TABLES = {
     "log_list": LOG_LIST,
     "log_heads": LOG_HEADS,
@@ -58,7 +60,9 @@ TABLES = {
     "log_entries": LOG_ENTRIES,
     "staged_lines": STAGED_LINES,
     "brands": BRANDS,
+    "brands_next": BRANDS,
     "combo_terms": COMBO_TERMS,
+    "public_suffixes": PUBLIC_SUFFIXES,
 }
 
 RAW = T.StructType([
@@ -87,10 +91,26 @@ SILVER = T.StructType([
     T.StructField("loaded_at", NTZ),
 ])
 
-ALERT_COLUMNS = [
-    "domain", "brand_name", "cert_sha256", "issuer", "seen_at", "not_before", "tld",
-    "edit_dist", "jw_sim", "attack_type", "threat_score", "severity", "scored_at",
-]
+ALERTS = T.StructType([
+    *[T.StructField(c, S) for c in ("domain", "brand_name", "cert_sha256", "issuer")],
+    T.StructField("seen_at", NTZ),
+    T.StructField("not_before", NTZ),
+    T.StructField("tld", S),
+    T.StructField("edit_dist", T.IntegerType()),
+    T.StructField("jw_sim", T.IntegerType()),
+    T.StructField("attack_type", S),
+    T.StructField("threat_score", T.IntegerType()),
+    T.StructField("severity", S),
+    T.StructField("scored_at", TS),
+])
+
+ALERT_COLUMNS = ALERTS.fieldNames()
+
+# What the silver stream stores: rows know their staged file and micro-batch.
+STREAM_SILVER = T.StructType([*SILVER.fields, T.StructField("file_name", S),
+                              T.StructField("batch_id", T.LongType())])
+STREAM_ALERTS = T.StructType([*ALERTS.fields, T.StructField("file_name", S),
+                              T.StructField("batch_id", T.LongType())])
 
 TRIAGE_COLUMNS = [
     "severity", "attack_type", "domain", "brand_name", "threat_score", "issuer", "seen_at",

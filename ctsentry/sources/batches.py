@@ -11,6 +11,7 @@ take the highest committed one.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,13 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS}")
 
 
+def child_names(spark: SparkSession, root: str) -> list[str]:
+    """The names of the folders in ``root``."""
+    fs, p = _fs(spark, root)
+    return sorted(status.getPath().getName() for status in fs.listStatus(p)
+                  if status.isDirectory()) if fs.exists(p) else []
+
+
 def child_numbers(spark: SparkSession, root: str, prefix: str) -> list[int]:
     """Numbers N of committed children ``<prefix>=N`` of ``root``."""
     fs, p = _fs(spark, root)
@@ -50,6 +58,15 @@ def child_numbers(spark: SparkSession, root: str, prefix: str) -> list[int]:
     return sorted(out)
 
 
+def text_numbers(spark: SparkSession, root: str) -> list[int]:
+    """Numbers N of the files ``N.json`` in ``root``."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return sorted(int(n.removesuffix(".json")) for n in names if n.removesuffix(".json").isdigit())
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int,
                 partition_by: list[str] | None = None) -> bool:
     """Write one micro-batch to ``root/batch_id=N`` once; False when already committed."""
@@ -65,12 +82,20 @@ def write_batch(df: DataFrame, root: str, batch_id: int,
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file; readers of an existing one see its old or its new text, never a part."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    jvm = spark.sparkContext._jvm
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        p.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    fresh = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(fresh, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(fresh, p, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -86,10 +86,27 @@ class TableTransport:
         raise SliceFailed("a stored table has no live head; pass heads explicitly")
 
     def first_at_or_after(self, log_url: str, index: int, end: int) -> int | None:
+        """The least stored index of the range, from row groups in order of their least one.
+
+        Once a row group begins above what is found, the others need not be read.
+        """
         import pyarrow.compute as pc
+        import pyarrow.dataset as ds
 
-        found = self._scan(log_url, index, end, ["entry_index"]).column("entry_index")
-        return None if len(found) == 0 else int(pc.min(found).as_py())
+        cond = ((ds.field("log_url") == log_url) & (ds.field("entry_index") >= index)
+                & (ds.field("entry_index") < end))
+        groups = []
+        for file in ds.dataset(self.path, format="parquet").get_fragments(filter=cond):
+            for group in file.split_by_row_group(filter=cond):
+                known = (group.row_groups[0].statistics or {}).get("entry_index", {})
+                groups.append((known.get("min", 0), len(groups), group))
+        best = None
+        for least, _, group in sorted(groups, key=lambda g: g[:2]):
+            if best is not None and best <= max(least, index):
+                break
+            found = group.to_table(columns=["entry_index"], filter=cond).column("entry_index")
+            best = min([v for v in (best, pc.min(found).as_py()) if v is not None], default=None)
+        return best
 
     def page(self, log_url: str, start: int, end: int) -> list[tuple[int, str, str]]:
         table = self._scan(log_url, start, end, ["entry_index", "leaf_input", "extra_data"])

@@ -26,6 +26,15 @@ def brands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "brands")
 
 
+def brands_next(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The brand reference after its next change."""
+    return read_table(spark, tables_dir, "brands_next")
+
+
+def public_suffixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "public_suffixes")
+
+
 def combo_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "combo_terms")
 

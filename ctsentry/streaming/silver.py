@@ -10,14 +10,19 @@ Both writes are per batch folder and replay-safe.
 
 GOLD is kept per generation of reference data: ``<gold>/dims=<fingerprint>``
 holds the alerts scored with one version of brands, whitelist, combo terms
-and weights, and ``<gold>/_current`` names the generation readers use. When a
-stream starts with different reference data, it first re-scores every
-committed SILVER batch into a new generation (keeping the batch ids, so a
-replayed batch is still written once), then switches ``_current``.
+and weights, and ``<gold>/_current`` names the generation readers use. The
+reference data are looked at with every micro-batch and, for times without new
+rows, by a stream of clock ticks (``start_reference_watch``). When they have
+changed, every committed SILVER batch is scored again into a new generation
+(keeping the batch ids, so a replayed batch is still written once), and only
+then does ``_current`` switch.
 """
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +32,7 @@ from ctsentry.config import DEFAULT_SETTINGS, Settings
 from ctsentry.functions.dimensions import dimension_fingerprint
 from ctsentry.functions.timeconv import utc_now_ntz
 from ctsentry.operators import scoring, silver, whitelist
+from ctsentry.session import scratch_path
 from ctsentry.sources import batches
 
 
@@ -54,57 +60,87 @@ def current_gold_path(spark: SparkSession, gold_path: str) -> str:
     return f"{gold_path}/{current.strip()}" if current else gold_path
 
 
-def rebuild_generation(spark: SparkSession, silver_path: str, generation_path: str,
-                       brands: DataFrame, terms: DataFrame,
-                       settings: Settings = DEFAULT_SETTINGS) -> None:
-    """Score every committed SILVER batch into ``generation_path``, batch by batch id."""
-    ids = batches.child_numbers(spark, silver_path, "batch_id")
-    if not ids:
-        return
-    folders = [f"{silver_path}/batch_id={i}" for i in ids]
-    rows = (spark.read.option("basePath", silver_path).parquet(*folders)
-                 .select(*schemas.SILVER.fieldNames(), "file_name", "batch_id"))
-    kept = whitelist.drop_whitelisted(rows, whitelist.legit_domains(brands))
-    alerts = scoring.alerts(kept, brands, terms, settings,
-                            extra_columns=["file_name", "batch_id"])
-    alerts.write.mode("overwrite").partitionBy("batch_id").parquet(generation_path)
-    for i in ids:
-        batches.write_text(spark, f"{generation_path}/batch_id={i}/{batches.SUCCESS}", "")
+def _committed(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The rows of all committed batch folders under ``root``."""
+    folders = [f"{root}/batch_id={i}" for i in batches.child_numbers(spark, root, "batch_id")]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders)
+
+
+class AlertTable:
+    """The alerts of all stored SILVER batches under the reference data as they stand now.
+
+    ``reference`` reads the current brands and combo terms anew at each call. One
+    table may be used by several streams of one application at a time.
+    """
+
+    def __init__(self, spark: SparkSession, silver_path: str, gold_path: str,
+                 reference: Callable[[], tuple[DataFrame, DataFrame]],
+                 settings: Settings = DEFAULT_SETTINGS):
+        self.spark, self.silver_path, self.gold_path = spark, silver_path, gold_path
+        self.reference, self.settings = reference, settings
+        self._lock = threading.Lock()
+
+    def _follow(self) -> tuple[str, DataFrame, DataFrame]:
+        brands, terms = self.reference()
+        name = _generation(dimension_fingerprint(brands, terms, self.settings))
+        path = f"{self.gold_path}/{name}"
+        current = batches.read_text(self.spark, f"{self.gold_path}/_current")
+        if current is None or current.strip() != name:
+            self._rebuild(path, brands, terms)
+            batches.write_text(self.spark, f"{self.gold_path}/_current", name)
+        return path, brands, terms
+
+    def _rebuild(self, path: str, brands: DataFrame, terms: DataFrame) -> None:
+        """Score every committed SILVER batch into ``path``, batch by batch id."""
+        rows = _committed(self.spark, self.silver_path, schemas.STREAM_SILVER)
+        kept = whitelist.drop_whitelisted(rows, whitelist.legit_domains(brands))
+        alerts = scoring.alerts(kept, brands, terms, self.settings,
+                                extra_columns=["file_name", "batch_id"])
+        ids = batches.child_numbers(self.spark, self.silver_path, "batch_id")
+        if ids:
+            alerts.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+        for i in ids:
+            batches.write_text(self.spark, f"{path}/batch_id={i}/{batches.SUCCESS}", "")
+
+    def follow_reference(self) -> None:
+        """Score everything again if the reference data have changed."""
+        with self._lock:
+            self._follow()
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch of SILVER rows and their alerts; a replay changes nothing."""
+        with self._lock:
+            # first the change, if any, so that no batch is scored with outdated reference data
+            path, brands, terms = self._follow()
+            batches.write_batch(rows, self.silver_path, batch_id, ["seen_date"])
+            batches.write_batch(gold_batch(rows.drop("seen_date"), brands, terms, self.settings),
+                                path, batch_id)
 
 
 def start_silver_stream(spark: SparkSession, raw_path: str, silver_path: str, checkpoint: str,
-                        gold_path: str | None = None, brands: DataFrame | None = None,
-                        terms: DataFrame | None = None, once: bool = True,
-                        every: str = "1 minute", max_files_per_trigger: int | None = None,
-                        settings: Settings = DEFAULT_SETTINGS) -> StreamingQuery:
-    """Follow the RAW table; write SILVER (and GOLD when ``gold_path`` is given)
-    for every new micro-batch. Empty micro-batches write nothing. A change of
-    reference data since the last run re-scores all of SILVER first."""
+                        alerts: AlertTable | None = None, once: bool = True,
+                        every: str = "1 minute",
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Follow the RAW table; write SILVER (and the alerts, if a table is given) for every
+    new micro-batch. Empty micro-batches write nothing."""
     reader = spark.readStream.schema(schemas.RAW)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.parquet(raw_path)
-    generation = None
-    if gold_path is not None:
-        brand_rows = brands.cache()
-        term_rows = terms.cache()
-        name = _generation(dimension_fingerprint(brand_rows, term_rows, settings))
-        generation = f"{gold_path}/{name}"
-        current = batches.read_text(spark, f"{gold_path}/_current")
-        if current is None or current.strip() != name:
-            rebuild_generation(spark, silver_path, generation, brand_rows, term_rows, settings)
-            batches.write_text(spark, f"{gold_path}/_current", name)
+    if alerts is not None:
+        alerts.follow_reference()
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        rows = silver_batch(batch).withColumn("seen_date", F.to_date("seen_at"))
-        rows = rows.persist()
+        rows = silver_batch(batch).withColumn("seen_date", F.to_date("seen_at")).persist()
         try:
-            batches.write_batch(rows, silver_path, batch_id, ["seen_date"])
-            if generation is not None:
-                alerts = gold_batch(rows.drop("seen_date"), brand_rows, term_rows, settings)
-                batches.write_batch(alerts, generation, batch_id)
+            if alerts is None:
+                batches.write_batch(rows, silver_path, batch_id, ["seen_date"])
+            else:
+                alerts.add(rows, batch_id)
         finally:
             rows.unpersist()
 
@@ -113,14 +149,25 @@ def start_silver_stream(spark: SparkSession, raw_path: str, silver_path: str, ch
     return writer.start()
 
 
+def start_reference_watch(alerts: AlertTable, every: str = "1 minute") -> StreamingQuery:
+    """Take up changed reference data also while no new rows arrive.
+
+    Run it beside the silver stream that fills ``alerts``, in the same application.
+    """
+    spark = alerts.spark
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return (ticks.writeStream.foreachBatch(lambda batch, batch_id: alerts.follow_reference())
+                 .option("checkpointLocation", scratch_path(spark, "reference-watch"))
+                 .trigger(processingTime=every).start())
+
+
 def read_stream_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    """All rows the silver stream has written (one folder per micro-batch)."""
-    return spark.read.option("basePath", silver_path).parquet(silver_path).select(
+    """All rows of the micro-batches that the silver stream has committed."""
+    return _committed(spark, silver_path, schemas.STREAM_SILVER).select(
         *schemas.SILVER.fieldNames(), "file_name")
 
 
 def read_stream_gold(spark: SparkSession, gold_path: str) -> DataFrame:
     """The alerts of the current generation."""
-    path = current_gold_path(spark, gold_path)
-    return spark.read.option("basePath", path).parquet(path).select(
+    return _committed(spark, current_gold_path(spark, gold_path), schemas.STREAM_ALERTS).select(
         *schemas.ALERT_COLUMNS, "file_name")
