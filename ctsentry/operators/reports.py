@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ctsentry import schemas
+from ctsentry.config import DEFAULT_SETTINGS, Settings
 from ctsentry.functions.ranking import top_k
 from ctsentry.functions.timeconv import ntz_to_epoch_seconds
 from ctsentry.operators.scoring import SCORING_CTES
@@ -106,6 +107,28 @@ def approx_score_quantiles(alerts: DataFrame, accuracy: int = 10000) -> DataFram
                           F.col("_q")[2].cast("int").alias("p99")))
 
 
+def threshold_review(pairs: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per brand and score, how many rows and names would alert with that score as the threshold.
+
+    ``pairs`` are all scored pairs. A name counts from its best score down, so counts of
+    names add up; a brand has one row for each score, 101 at most.
+    """
+    cfg = settings.scoring
+    near = (F.col("contains_brand") | (F.col("edit_dist") <= cfg.typo_max_dist)
+            | (F.col("jw_sim") >= cfg.similarity_min))
+    names = (pairs.filter(near).groupBy("brand_name", "domain", "threat_score")
+                  .agg(F.count(F.lit(1)).alias("n")))
+    best = F.max("threat_score").over(Window.partitionBy("brand_name", "domain"))
+    scores = (names.withColumn("best", best).groupBy("brand_name", "threat_score")
+                   .agg(F.sum("n").alias("n"),
+                        F.count_if(F.col("threat_score") == F.col("best")).alias("names")))
+    above = (Window.partitionBy("brand_name").orderBy(F.col("threat_score").desc())
+                   .rowsBetween(Window.unboundedPreceding, 0))
+    return scores.select("brand_name", F.col("threat_score").alias("threshold"),
+                         F.sum("n").over(above).alias("alert_rows"),
+                         F.sum("names").over(above).alias("domains"))
+
+
 def silver_cross_batch_duplicates(stream_silver: DataFrame) -> DataFrame:
     """(cert_sha256, domain) keys stored more than once across micro-batches."""
     grouped = stream_silver.groupBy("cert_sha256", "domain").agg(
@@ -199,3 +222,15 @@ FROM per_file GROUP BY cert_sha256, domain HAVING count(*) > 1"""
 
 DOMAIN_SEARCH_SQL = f"""WITH {SILVER_CTES}
 SELECT * FROM silver_rows WHERE contains(domain, 'kestrelpay')"""
+
+_REVIEWED = DEFAULT_SETTINGS.scoring
+THRESHOLD_REVIEW_SQL = f"""WITH {SCORING_CTES},
+near AS (
+  SELECT * FROM scored_pairs
+  WHERE contains_brand OR edit_dist <= {_REVIEWED.typo_max_dist}
+     OR jw_sim >= {_REVIEWED.similarity_min}
+),
+thresholds AS (SELECT DISTINCT brand_name, threat_score AS threshold FROM near)
+SELECT t.brand_name, threshold, count(*) AS alert_rows, count(DISTINCT domain) AS domains
+FROM thresholds t JOIN near n ON n.brand_name = t.brand_name AND threat_score >= threshold
+GROUP BY t.brand_name, threshold"""

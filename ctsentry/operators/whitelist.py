@@ -51,6 +51,19 @@ def drop_whitelisted(rows: DataFrame, legit: DataFrame) -> DataFrame:
     return kept
 
 
+def flag_whitelisted(rows: DataFrame, legit: DataFrame) -> DataFrame:
+    """Adds ``whitelisted``: whether ``domain`` is a whitelist entry or a subdomain of one."""
+    entries, ks = _entries_by_label_count(legit)
+    flagged = rows.withColumn("whitelisted", F.lit(False))
+    for k in ks:
+        side = entries.filter(F.col("_k") == k).select(F.col("legit_domain").alias(f"_wl{k}"))
+        flagged = (flagged.join(side, _suffix(F.col("domain"), k) == F.col(f"_wl{k}"), "left")
+                          .withColumn("whitelisted", F.col("whitelisted")
+                                      | F.col(f"_wl{k}").isNotNull())
+                          .drop(f"_wl{k}"))
+    return flagged
+
+
 def whitelist_hits(rows: DataFrame, legit: DataFrame) -> DataFrame:
     """For each whitelist row, how many silver rows (and distinct domains) it suppresses."""
     entries = legit.select("brand_name", "legit_domain").distinct()

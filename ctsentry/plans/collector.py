@@ -49,6 +49,12 @@ def run_log_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.log_growth(tables.log_heads(spark, tables_dir))
 
 
+def run_collection_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of each log that were never collected."""
+    return catalog.collection_gaps(tables.log_entries(spark, tables_dir),
+                                   tables.log_heads(spark, tables_dir))
+
+
 def unread_ranges(spark: SparkSession, tables_dir: str,
                   settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     return catalog.catch_up_ranges(followed_logs(spark, tables_dir, settings),

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ctsentry.operators import campaigns, prefilter, reports, silver, triage
-from ctsentry.plans import pipeline
-from ctsentry.session import checkpoint_dir
+from ctsentry.operators import (campaigns, homographs, prefilter, reports, silver, suffixes, triage,
+                                validity)
+from ctsentry.plans import pipeline, refresh
+from ctsentry.session import checkpoint_dir, scratch_path
 from ctsentry.sources import tables
 
 
@@ -73,3 +74,49 @@ def run_silver_cross_batch_duplicates(spark: SparkSession, tables_dir: str) -> D
     per_file = silver.silver_rows(pipeline.raw_from_tables(spark, tables_dir),
                                   batch_keys=["file_name"])
     return reports.silver_cross_batch_duplicates(per_file)
+
+
+def run_lookalike_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each alerting name held a valid certificate."""
+    rows = pipeline.silver_from_tables(spark, tables_dir)
+    return validity.lookalike_coverage(
+        pipeline.alerts_from_silver(spark, tables_dir, rows, extra_columns=["not_after"]))
+
+
+def run_issuer_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issuers by how late their lookalike certificates were first seen in a log."""
+    checkpoint_dir(spark)
+    rows = pipeline.silver_from_tables(spark, tables_dir).checkpoint(eager=True)
+    return validity.issuer_response_time(rows, pipeline.alerts_from_silver(spark, tables_dir, rows))
+
+
+def run_threshold_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every possible alert threshold would give, by brand."""
+    return reports.threshold_review(pipeline.scored_pairs_from_tables(spark, tables_dir))
+
+
+def run_homograph_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names that imitate a brand with foreign or accented letters."""
+    return homographs.homograph_alerts(pipeline.kept_from_tables(spark, tables_dir),
+                                       tables.brands(spark, tables_dir))
+
+
+def run_suffix_aware_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts by the label that was registered under a public suffix."""
+    rows = suffixes.with_registrable_label(pipeline.silver_from_tables(spark, tables_dir),
+                                           tables.public_suffixes(spark, tables_dir))
+    return pipeline.alerts_from_silver(
+        spark, tables_dir, rows, extra_columns=["public_suffix", "registered_sld"]).select(
+        "domain", "brand_name", "cert_sha256", "public_suffix", "registered_sld", "edit_dist",
+        "jw_sim", "attack_type", "threat_score", "severity")
+
+
+def run_alert_retractions(spark: SparkSession, tables_dir: str,
+                          store_path: str | None = None) -> DataFrame:
+    """The stored alerts that the next brand reference takes out, with the reason."""
+    store = store_path or scratch_path(spark, "alerts")
+    checkpoint_dir(spark)
+    rows = pipeline.silver_from_tables(spark, tables_dir).checkpoint(eager=True)
+    terms = tables.combo_terms(spark, tables_dir)
+    refresh.refresh_alerts(spark, store, rows, tables.brands(spark, tables_dir), terms)
+    return refresh.retract_alerts(spark, store, rows, tables.brands_next(spark, tables_dir), terms)

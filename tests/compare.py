@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 VIEWS = ["staged_lines", "brands", "combo_terms", "log_list", "log_heads", "log_offsets",
-         "log_entries"]
+         "log_entries", "brands_next", "public_suffixes"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
