@@ -80,8 +80,6 @@ class Settings:
     scoring: ScoringConfig = field(default_factory=ScoringConfig)
     prefilter: PrefilterConfig = field(default_factory=PrefilterConfig)
     collector: CollectorConfig = field(default_factory=CollectorConfig)
-    # Dimension tables larger than this are joined rather than inlined or broadcast.
-    max_inline_dimension_rows: int = 10000
 
 
 DEFAULT_SETTINGS = Settings()

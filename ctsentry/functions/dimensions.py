@@ -1,10 +1,9 @@
-"""Bounded dimension tables brought to the driver as literals.
+"""Reference data as literals of the plan.
 
-Brands, whitelist entries, combo terms and pre-filter tokens are reference
-data of tens of rows. Inlining them as literals lets every per-name test run
-as a codegen'd expression next to the scan, with no join at all. The size is
-checked first: a dimension above the limit raises instead of flooding the
-driver, and callers that can take a join use one instead.
+Brands, combo terms and pre-filter tokens are lists that people keep. Inlining them
+lets every per-name test run as an expression next to the scan, with no join at all.
+A list goes into the plan as one JSON text, which Spark folds to one constant, so
+thousands of entries cost no more planning than ten.
 """
 
 from __future__ import annotations
@@ -19,35 +18,16 @@ from pyspark.sql import functions as F
 from ctsentry.config import DEFAULT_SETTINGS, Settings
 
 
-class DimensionTooLarge(ValueError):
-    pass
-
-
-def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a small dimension, failing when it holds more than ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise DimensionTooLarge(f"{what} holds more than {limit} rows; join it instead")
-    return rows
-
-
-def struct_array_literal(rows: list, fields: list[str]) -> Column:
-    """An array<struct> literal built from collected rows."""
-    if not rows:
-        return F.array().cast(
-            "array<struct<" + ",".join(f"{f}:string" for f in fields) + ">>")
-    return F.array(*[
-        F.struct(*[F.lit(r[f]).cast("string").alias(f) for f in fields]) for r in rows
-    ])
+def array_literal(values: list, element: str = "string") -> Column:
+    """A constant array of strings, or of structs given as dictionaries."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element}>")
 
 
 def dimension_fingerprint(brands: DataFrame, terms: DataFrame,
                           settings: Settings = DEFAULT_SETTINGS) -> str:
     """A digest of everything besides SILVER that decides the alert rows."""
-    limit = settings.max_inline_dimension_rows
-    brand_rows = collect_bounded(brands.select("brand_name", "brand_token", "legit_domains"),
-                                 limit, "brands")
-    term_rows = collect_bounded(terms.select("term"), limit, "combo terms")
+    brand_rows = brands.select("brand_name", "brand_token", "legit_domains").collect()
+    term_rows = terms.select("term").collect()
     doc = {
         "brands": sorted([r["brand_name"], r["brand_token"], sorted(r["legit_domains"] or [])]
                          for r in brand_rows),

@@ -12,9 +12,5 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     on a few cores. A scan that already has enough splits is left untouched,
     so large inputs pay no extra shuffle.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target) if splits < target else df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

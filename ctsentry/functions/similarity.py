@@ -29,58 +29,23 @@ def _jaro_winkler_sql(s: str, u: str) -> str:
     and ``D = 3*a*b*m`` (so Jaro = N / D) the result is
     ``10*(N*(10-p) + p*D) div D`` above 0.7 and ``100*N div D`` otherwise.
 
-    Matched positions of ``u`` are kept as a bit mask when ``u`` has at most 62
-    characters (brand tokens always do) and as a boolean array otherwise.
+    A matched character of ``u`` is overwritten by U+FFFF, which no text holds.
     Intermediate values are bound once with ``transform(array(x), v -> ...)``.
     """
     a = f"char_length({s})"
     b = f"char_length({u})"
     w = f"greatest(0, cast(div(greatest({a}, {b}), 2) AS int) - 1)"
-    lo = f"greatest(0, i - {w})"
-    hi = f"least({b} - 1, i + {w})"
-    window = f"CASE WHEN {lo} <= {hi} THEN sequence({lo}, {hi}) ELSE array() END"
-    same = f"substring({u}, j + 1, 1) = substring({s}, i + 1, 1)"
-    # Bit-mask state: used is a bigint, bit k set when u[k] is matched.
-    pick_bits = f"array_min(filter({window}, j -> {same} AND (shiftright(acc.used, j) & 1) = 0))"
-    step_bits = (
-        f"element_at(transform(array({pick_bits}), j -> named_struct("
-        f"'used', CASE WHEN j IS NULL THEN acc.used ELSE acc.used | shiftleft(1L, j) END, "
-        f"'sm', CASE WHEN j IS NULL THEN acc.sm ELSE concat(acc.sm, substring({s}, i + 1, 1)) END"
-        f")), 1)"
-    )
-    state_bits = (
-        f"aggregate(sequence(0, {a} - 1), named_struct('used', 0L, 'sm', ''), "
-        f"(acc, i) -> {step_bits})"
-    )
-    um_bits = (
-        f"array_join(transform(filter(sequence(0, {b} - 1), "
-        f"k -> (shiftright(st0.used, k) & 1) = 1), k -> substring({u}, k + 1, 1)), '')"
-    )
-    # Array state for long second strings.
-    pick_arr = (f"array_min(filter({window}, j -> {same} "
-                f"AND NOT element_at(acc.used, j + 1)))")
-    step_arr = (
-        f"element_at(transform(array({pick_arr}), j -> named_struct("
-        f"'used', CASE WHEN j IS NULL THEN acc.used "
-        f"ELSE transform(acc.used, (x, k) -> x OR k = j) END, "
-        f"'sm', CASE WHEN j IS NULL THEN acc.sm ELSE concat(acc.sm, substring({s}, i + 1, 1)) END"
-        f")), 1)"
-    )
-    state_arr = (
-        f"aggregate(sequence(0, {a} - 1), "
-        f"named_struct('used', array_repeat(false, {b}), 'sm', ''), (acc, i) -> {step_arr})"
-    )
-    um_arr = (
-        f"array_join(transform(filter(sequence(0, {b} - 1), k -> element_at(st0.used, k + 1)), "
-        f"k -> substring({u}, k + 1, 1)), '')"
-    )
-    matched = (
-        f"CASE WHEN {b} <= 62 THEN "
-        f"element_at(transform(array({state_bits}), st0 -> named_struct('sm', st0.sm, "
-        f"'um', {um_bits})), 1) "
-        f"ELSE element_at(transform(array({state_arr}), st0 -> named_struct('sm', st0.sm, "
-        f"'um', {um_arr})), 1) END"
-    )
+    mark = r"'\uFFFF'"
+    char = f"substring({s}, i + 1, 1)"
+    place = f"locate({char}, acc.rest, greatest(0, i - {w}) + 1)"
+    step = (f"element_at(transform(array({place}), j -> CASE WHEN j BETWEEN 1 AND i + {w} + 1 "
+            f"THEN named_struct('rest', overlay(acc.rest PLACING {mark} FROM j FOR 1), "
+            f"'sm', concat(acc.sm, {char})) ELSE acc END), 1)")
+    state = (f"aggregate(sequence(0, {a} - 1), named_struct('rest', {u}, 'sm', ''), "
+             f"(acc, i) -> {step})")
+    matched = (f"element_at(transform(array({state}), done -> named_struct('sm', done.sm, 'um', "
+               f"array_join(transform(filter(sequence(1, {b}), "
+               f"k -> substring(done.rest, k, 1) = {mark}), k -> substring({u}, k, 1)), ''))), 1)")
     # From the matched sequences: m, t, prefix length p, then N and D.
     counts = (
         "named_struct('m', cast(char_length(st.sm) AS bigint), "
@@ -152,7 +117,9 @@ def jaro_winkler_value(s: str | None, u: str | None) -> int | None:
 def _jaro_winkler_batch(s, u):
     import pandas as pd
 
-    return pd.Series([jaro_winkler_value(x, y) for x, y in zip(s, u)], dtype="Int32")
+    pairs = list(zip(s, u))
+    values = {pair: jaro_winkler_value(*pair) for pair in set(pairs)}
+    return pd.Series([values[pair] for pair in pairs], dtype="Int32")
 
 
 def jaro_winkler_batched(s: Column, u: Column) -> Column:

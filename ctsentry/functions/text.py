@@ -43,8 +43,32 @@ def prefilter_normalize(name: Column) -> Column:
 
 
 def literal_alternation(values: list[str]) -> str:
-    """A Java regular expression matching any of the literal values."""
-    return "|".join("\\Q" + v + "\\E" if v else "(?:)" for v in values)
+    """A Java regular expression that finds any of the literal values.
+
+    Values share their beginnings, so the search at one place tries each character
+    once, however many values there are.
+    """
+    tree: dict = {}
+    for value in sorted(values, key=len):
+        node = tree
+        for c in value:
+            if "" in node:  # a shorter value is found here already
+                break
+            node = node.setdefault(c, {})
+        else:
+            node.clear()
+            node[""] = {}
+
+    def pattern(node: dict) -> str:
+        written = ""
+        while len(node) == 1 and "" not in node:
+            (c, node), = node.items()
+            written += c if c.isalnum() else f"\\x{{{ord(c):x}}}"
+        if "" in node:
+            return written
+        return written + "(?:" + "|".join(pattern({c: node[c]}) for c in sorted(node)) + ")"
+
+    return pattern(tree) or "(?:)"
 
 
 def contains_any(text: Column, values: list[str]) -> Column:

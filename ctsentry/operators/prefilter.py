@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from ctsentry.config import DEFAULT_SETTINGS, PrefilterConfig, Settings
 from ctsentry.functions import text
-from ctsentry.functions.dimensions import collect_bounded
+from ctsentry.functions.dimensions import array_literal
 from ctsentry.functions.sqltext import levenshtein_sql
-from ctsentry.operators.scoring import SCORING_CTES
+from ctsentry.operators.scoring import SCORING_CTES, computed_once
 
 
 def prefilter_tokens(brands: DataFrame) -> DataFrame:
@@ -27,10 +27,8 @@ def prefilter_tokens(brands: DataFrame) -> DataFrame:
                   .distinct())
 
 
-def token_list(brands: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> list[str]:
-    rows = collect_bounded(prefilter_tokens(brands), settings.max_inline_dimension_rows,
-                           "pre-filter tokens")
-    return sorted(r["token"] for r in rows)
+def token_list(brands: DataFrame) -> list[str]:
+    return sorted(r["token"] for r in prefilter_tokens(brands).collect())
 
 
 def _bare(name: Column) -> Column:
@@ -53,7 +51,7 @@ def passes_fuzzy(name: Column, tokens: list[str],
     long_tokens = [t for t in tokens if len(t) >= cfg.fuzzy_min_token_length]
     if not long_tokens:
         return F.when(norm.isNull(), F.lit(None).cast("boolean")).otherwise(F.lit(False))
-    return F.exists(F.lit(long_tokens), lambda t: F.levenshtein(norm, t, cfg.max_dist) >= 0)
+    return F.exists(array_literal(long_tokens), lambda t: F.levenshtein(norm, t, cfg.max_dist) >= 0)
 
 
 def passes(name: Column, tokens: list[str],
@@ -71,14 +69,14 @@ def hits(all_domains: Column, tokens: list[str],
 def candidate_certificates(messages: DataFrame, tokens: list[str],
                            cfg: PrefilterConfig = DEFAULT_SETTINGS.prefilter) -> DataFrame:
     """Whole certificates with at least one passing name, plus the list of hits."""
-    return (messages.withColumn("hits", hits(F.col("all_domains"), tokens, cfg))
-                    .filter(F.size("hits") > 0))
+    return (computed_once(messages, {"hits": hits(F.col("all_domains"), tokens, cfg)})
+            .filter(F.size("hits") > 0))
 
 
 def prefilter_misses(alerts: DataFrame, brands: DataFrame,
                      settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Alerting (domain, brand) pairs whose name the pre-filter would have rejected."""
-    tokens = token_list(brands, settings)
+    tokens = token_list(brands)
     missed = alerts.filter(~F.coalesce(passes(F.col("domain"), tokens, settings.prefilter),
                                        F.lit(False)))
     return (missed.groupBy("domain", "brand_name")

@@ -1,6 +1,6 @@
 """Pairing names with protected brands and scoring each pair.
 
-Brands are a bounded dimension, so they are inlined as a literal array and
+Brands are reference data, so they are inlined as a literal array and
 each kept name is expanded with ``inline`` (a generator next to the scan): no
 cross join, no shuffle. Per-name values (combo term flag, folding flag,
 hyphen-free name) are computed once before the expansion. For the alert table
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ctsentry.config import DEFAULT_SETTINGS, ScoringConfig, Settings
 from ctsentry.functions import text
-from ctsentry.functions.dimensions import collect_bounded, struct_array_literal
+from ctsentry.functions.dimensions import array_literal
 from ctsentry.functions.similarity import edit_distance, jaro_winkler, jaro_winkler_batched
 from ctsentry.functions.sqltext import jaro_winkler_sql, levenshtein_sql
 from ctsentry.operators.silver import SILVER_CTES
@@ -31,22 +31,20 @@ def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(packed))
 
 
-def brand_literal(brands: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Column:
-    rows = collect_bounded(brands.select("brand_name", "brand_token"),
-                           settings.max_inline_dimension_rows, "brands")
-    return struct_array_literal(rows, ["brand_name", "brand_token"])
+def brand_literal(brands: DataFrame) -> Column:
+    rows = brands.select("brand_name", "brand_token").collect()
+    return array_literal([r.asDict() for r in rows],
+                         "struct<brand_name: string, brand_token: string>")
 
 
-def combo_term_list(terms: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> list[str]:
-    rows = collect_bounded(terms.select("term").filter(F.col("term").isNotNull()).distinct(),
-                           settings.max_inline_dimension_rows, "combo terms")
+def combo_term_list(terms: DataFrame) -> list[str]:
+    rows = terms.select("term").filter(F.col("term").isNotNull()).distinct().collect()
     return sorted(r["term"] for r in rows)
 
 
-def brand_pairs(rows: DataFrame, brands: DataFrame,
-                settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def brand_pairs(rows: DataFrame, brands: DataFrame) -> DataFrame:
     """Every row paired with every brand: adds ``brand_name`` and ``brand_token``."""
-    return rows.select("*", F.inline(brand_literal(brands, settings)))
+    return rows.select("*", F.inline(brand_literal(brands)))
 
 
 def combo_term_flag(domain: Column, terms: list[str]) -> Column:
@@ -111,8 +109,7 @@ def with_name_features(rows: DataFrame, terms: list[str]) -> DataFrame:
 def compared_pairs(rows: DataFrame, brands: DataFrame, terms: DataFrame,
                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Every (row, brand) pair with edit distance, token containment and attack type."""
-    pairs = brand_pairs(with_name_features(rows, combo_term_list(terms, settings)),
-                        brands, settings)
+    pairs = brand_pairs(with_name_features(rows, combo_term_list(terms)), brands)
     pairs = computed_once(pairs, {
         "contains_brand": F.contains(F.col("_hyphenless"), F.col("brand_token")),
         "edit_dist": edit_distance(F.col("sld_norm"), F.col("brand_token")),
@@ -151,8 +148,7 @@ def alerts(kept: DataFrame, brands: DataFrame, terms: DataFrame,
     """
     cfg = settings.scoring
     extra = list(extra_columns or [])
-    pairs = brand_pairs(with_name_features(kept, combo_term_list(terms, settings)),
-                        brands, settings)
+    pairs = brand_pairs(with_name_features(kept, combo_term_list(terms)), brands)
     pairs = pairs.withColumn("contains_brand",
                              F.contains(F.col("_hyphenless"), F.col("brand_token")))
     if cfg.similarity_can_be_pruned():

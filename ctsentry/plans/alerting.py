@@ -35,7 +35,9 @@ def run_legit_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_raw_load(spark: SparkSession, tables_dir: str, raw_path: str | None = None) -> DataFrame:
     """Load every valid staged line into a RAW table and read it back."""
     path = raw_path or scratch_path(spark, "raw")
-    stores.append_raw(pipeline.raw_from_tables(spark, tables_dir), path)
+    # a file's lines stay together, so that a stream over the table meets them in one batch
+    lines = tables.staged_lines(spark, tables_dir).select("file_name", "line")
+    stores.append_raw(silver.raw_load(lines.repartition("file_name")), path)
     return stores.read_raw(spark, path)
 
 
