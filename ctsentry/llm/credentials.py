@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -63,6 +64,24 @@ def read_ranks(spark: SparkSession, path: str | None = None) -> dict[bytes, int]
     return {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines)}
 
 
+class Covered:
+    """The places that sorted spans cover, to look up in logarithmic time."""
+
+    def __init__(self, spans: list[tuple[int, int, int]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, _, end in spans:
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def touches(self, start: int, end: int) -> bool:
+        at = bisect_left(self.starts, end) - 1
+        return at >= 0 and self.ends[at] > start
+
+
 class SecretScanner:
     """Finds secrets as ``(start, kind, end)`` in code points, ``kind`` as a place in ``KINDS``."""
 
@@ -99,14 +118,14 @@ class SecretScanner:
         return len(value) < self.least_ratio * len(self.encoding.encode_ordinary(value))
 
     def random_parts(self, text: str, start: int, end: int,
-                     known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+                     known: Covered) -> Iterator[tuple[int, int]]:
         """Random stretches of a joined string: neighbouring parts that are not readable.
 
         Parts that overlap a known form end a stretch, as readable ones do.
         """
         first = last = start
         for m in [*_PART.finditer(text, start, end), None]:
-            if m and not any(a < m.end() and m.start() < b for a, _, b in known) and (
+            if m and not known.touches(*m.span()) and (
                     not _KNOWN.fullmatch(m[0]) and len(m[0]) < self.least_ratio * len(
                         self.encoding.encode_ordinary(m[0]))):
                 first, last = first if last > first else m.start(), m.end()
@@ -117,13 +136,13 @@ class SecretScanner:
 
     def scan(self, text: str) -> list[tuple[int, int, int]]:
         found = sorted(self.known_forms(text))
+        known = Covered(found)
         extra = []
         for m in _CANDIDATE.finditer(text):
-            near = [s for s in found if s[0] < m.end() and m.start() < s[2]]
-            if not near and self.is_random(m.group()):
+            if not known.touches(*m.span()) and self.is_random(m.group()):
                 extra.append((m.start(), 3, m.end()))
             else:
-                extra += [(a, 3, b) for a, b in self.random_parts(text, *m.span(), near)]
+                extra += [(a, 3, b) for a, b in self.random_parts(text, *m.span(), known)]
         return sorted(found + extra) if extra else found
 
 

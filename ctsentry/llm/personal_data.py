@@ -39,8 +39,12 @@ _NUMBER = (rf"(?<![0-9]){_GROUPED}|[+(]?(?<![0-9])[0-9](?=[\x20().0-9-]{{5}})[0-
            rf"(?:(?!(?<=[0-9]{{7}})[\x20(]|\x20++{_GROUPED})[\x20().-]++[0-9]++)*+")
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-#: Characters before and after a number that are searched for telling words.
+#: Characters before a number that are searched for telling words.
 CONTEXT = 30
+#: Characters that can lie within a span; after any other one a text may be cut.
+_WITHIN = r"[\p{L}\p{N}\p{M}._%+@\x20()'’,-]"
+#: About this many characters are searched at a time, so that long lists take linear time.
+_BLOCK = rf"(?s).{{1,4096}}+{_WITHIN}*+.?"
 _ABOUT_PEOPLE = r"(?i)\b(?:phone|tel|call|fax|mobile|contact|card|account|ssn|passport|iban|visa)"
 _ABOUT_THINGS = r"(?i)\b(?:isbn|doi|order|version|page|total|invoice|serial|item|rfc|no)\b"
 _CARD_PREFIX = r"^(?:4|5[1-5]|3[47]|6011|65)"
@@ -236,8 +240,8 @@ def fit_number_shapes(documents: DataFrame, least: float = 0.5) -> list[str]:
     number of values; a naive Bayes classifier over the parts of a shape learns
     from what the votes say.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = (documents.select(F.explode(candidates(text)).alias("c"))
+    found = F.flatten(F.transform(_blocks(F.coalesce("text", F.lit(""))), candidates))
+    rows = (documents.select(F.explode(found).alias("c"))
                      .groupBy("c.votes", "c.shape").agg(F.count(F.lit(1)).alias("n")).collect())
     by_votes: dict[str, float] = {}
     for votes, _, n in rows:
@@ -257,24 +261,55 @@ def fit_number_shapes(documents: DataFrame, least: float = 0.5) -> list[str]:
     return sorted(s for s in {r["shape"] for r in rows} if odds(s) > math.log(least / (1 - least)))
 
 
+def _blocks(text: Column) -> Column:
+    """``text`` in parts that no span reaches over; without such places a part grows."""
+    return F.regexp_extract_all(text, F.lit(_BLOCK), F.lit(0))
+
+
+def _found(text: Column, number_shapes: list[str]) -> Column:
+    """All spans of a text, numbers of the given shapes only where nothing else lies."""
+    extra = F.filter(candidates(text), lambda c: c["shape"].isin(number_shapes))
+    return let(F.concat(known_forms(text), names_and_addresses(text)), lambda known: F.concat(
+        known, F.transform(
+            F.filter(extra, lambda c: ~F.exists(known, lambda k: (k["start"] < c["end"])
+                                                & (c["start"] < k["end"]))),
+            lambda c: F.struct(F.lit("number").alias("kind"), c["start"].alias("start"),
+                               c["end"].alias("end"))))).cast(SPANS)
+
+
 def find_personal_data(documents: DataFrame, number_shapes: list[str]) -> DataFrame:
     """``documents`` with ``personal_data``: kind, start and end (exclusive) of each span.
 
     Spans come by kind, then by start, and count code points. Numbers of the given
-    shapes are added where nothing else lies. Null and empty texts hold none.
+    shapes are added where nothing else lies. Null and empty texts hold none. A column
+    ``personal_data`` is replaced.
     """
-    text = F.coalesce("text", F.lit(""))
-    extra = F.filter(candidates(text), lambda c: c["shape"].isin(number_shapes))
-    named = F.concat(known_forms(text), names_and_addresses(text))
-    spans = let(named, lambda known: F.concat(known, F.transform(
-        F.filter(extra, lambda c: ~F.exists(known, lambda k: (k["start"] < c["end"])
-                                            & (c["start"] < k["end"]))),
-        lambda c: F.struct(F.lit("number").alias("kind"), c["start"].alias("start"),
-                           c["end"].alias("end")))))
+    ranked = "array<struct<rank:int,start:int,end:int,kind:string>>"
+
+    def step(state: Column, block: Column) -> Column:
+        moved = F.transform(_found(block, number_shapes), lambda s: F.struct(
+            F.array_position(F.lit(KINDS), s["kind"]).cast("int").alias("rank"),
+            (s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"),
+            s["kind"].alias("kind")))
+        return F.struct((state["at"] + F.char_length(block)).alias("at"),
+                        F.concat(state["found"], F.array(moved)).alias("found"))
+
+    spans = F.aggregate(
+        _blocks(F.coalesce("text", F.lit(""))),
+        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{ranked}>").alias("found")), step,
+        lambda state: F.transform(F.sort_array(F.flatten(state["found"])), lambda s: F.struct(
+            s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
     kept = [f"`{c}`" for c in documents.columns if c.lower() != "personal_data"]
     return documents.select(*kept, spans.cast(SPANS).alias("personal_data"))
 
 
+def masked(text: Column, number_shapes: list[str]) -> Column:
+    """``text`` with the kind of each piece of personal data in its place; null stays null."""
+    parts = F.transform(_blocks(text), lambda part: let(
+        _found(part, number_shapes), lambda spans: mask(part, spans)))
+    return F.array_join(parts, "")
+
+
 def mask(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in angle brackets; overlaps become one."""
 
