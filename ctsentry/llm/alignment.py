@@ -22,7 +22,7 @@ from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, Str
 
 from ctsentry.llm.batches import add_text_columns
 from ctsentry.llm.bpe import byte_letters
-from ctsentry.llm.words import Remembered, kept_in_worker, spread
+from ctsentry.llm.words import REMEMBERED_CHARACTERS, Remembered, kept_in_worker, spread
 from ctsentry.session import pickle_by_value, scratch_path
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -100,7 +100,7 @@ class Aligner:
                                       for b in (self.a_bytes, self.b_bytes))
         self.written = pa.array([f"{i}{sign}" for i in range(max(len(self.a_bytes), len(names)))
                                  for sign in ",|,;"])
-        self.words = Remembered(self._align, np.int64, np.int64)
+        self.words = Remembered(self._align, np.int32, np.int64, limit=REMEMBERED_CHARACTERS // 2)
 
     def _align(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Codes and links of ``words``, encoded together where that is the same."""
