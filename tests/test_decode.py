@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from certs import certificate, leaf
+from ctsentry.functions.der import escape_rfc4514
 from ctsentry.operators import collect, prefilter
 
 LOG = "https://ct.made-up.example/log/"
@@ -74,3 +75,9 @@ def test_fuzzy_prefilter(spark):
     got = [r.v for r in df.select(prefilter.passes_fuzzy(F.col("n"), ["kestrelpay", "sg"])
                                   .alias("v")).collect()]
     assert got == [True, True, True, False]
+
+
+def test_special_characters_of_names_are_escaped():
+    names = {"": "", "Plain Name": "Plain Name", " ": "\\ ", " a  ": "\\ a \\ ", "#1 #2": "\\#1 #2",
+             'a+b,"c";<d>\\': 'a\\+b\\,\\"c\\"\\;\\<d\\>\\\\', "x\0y": "x\\00y"}
+    assert {name: escape_rfc4514(name) for name in names} == names
