@@ -12,19 +12,19 @@ from __future__ import annotations
 import codecs
 import json
 import os
+import re
 import struct
-import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from ctsentry.llm.batches import add_text_columns, text_slices
+from ctsentry.llm.words import kept_in_worker
 from ctsentry.session import pickle_by_value
 
 #: Words kept with their tokens, twice over: full stores go once their words are not met again.
@@ -76,16 +76,11 @@ class MergeList:
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             self.ranks[ids[left], ids[right]] = len(self.made)
             self.made.append(ids[left + right])
-        self.split = next(p["pattern"]["Regex"] for p in parts["pre_tokenizer"]["pretokenizers"]
-                          if p["type"] == "Split")
         of_letter = {c: b for b, c in enumerate(letters)}
         self.bytes = {i: bytes(of_letter[c] for c in name.removesuffix(suffix))
                       + b" " * name.endswith(suffix) for name, i in ids.items()}
         self.bytes.update({i: name.encode() for name, i in self.special.items()})
         self.lookahead = self._lookahead()
-        # a Python worker keeps this object, and so the words it has met, from task to task
-        self.recent: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
 
     def _lookahead(self) -> int:
         """How many bytes before the end of the input its continuation can reach.
@@ -107,21 +102,35 @@ class MergeList:
 
 
 #: Control characters at which ``str.split`` cuts although they are not white space in Unicode.
-_SEPARATORS = regex.compile("[\x1c-\x1f]")
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+_BLANKS = re.compile(r"[^\S\x1c-\x1f]+")
 
 
-def _packed(ids: list[int]) -> bytes:
+def _packed(ids: Iterable[int]) -> bytes:
+    ids = list(ids)
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class Encoder:
-    """Turns text into token ids like the tokenizer that the merge list belongs to."""
+    """Turns text into token ids like the tokenizer that the file ``content`` describes.
 
-    def __init__(self, merge_list: MergeList):
-        self.table = merge_list
-        self.words = regex.compile(merge_list.split)
-        self.blanks = regex.compile(r"\s+")
-        self.special = regex.compile("(" + "|".join(map(regex.escape, merge_list.special)) + ")")
+    The library normalises texts and cuts them into words, as it alone knows which
+    characters it takes for letters and numbers; the transducer makes the tokens.
+    """
+
+    def __init__(self, content: str):
+        from tokenizers import Tokenizer
+
+        self.table = MergeList(content)
+        library = Tokenizer.from_str(content)
+        self.normalise = library.normalizer.normalize_str
+        self.cut = library.pre_tokenizer.pre_tokenize_str
+        letters = byte_letters()
+        self.inner = dict(zip(letters, self.table.inner))
+        self.final = dict(zip(letters, self.table.final))
+        self.special = re.compile("(" + "|".join(map(re.escape, self.table.special)) + ")")
+        self.recent: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of ``text`` as little-endian 32-bit numbers.
@@ -129,59 +138,62 @@ class Encoder:
         No token reaches over white space, so what stands between is encoded once
         and remembered.
         """
-        pieces = self.special.split(text) if self.table.special and "<" in text else [text]
+        pieces = self.special.split(text) if self.table.special else [text]
         found: list[bytes] = []
         for place, piece in enumerate(pieces):
             if place % 2:
                 found.append(_packed([self.table.special[piece]]))
                 continue
-            piece = self.normalise(piece)
-            chunks = self.blanks.split(piece) if _SEPARATORS.search(piece) else piece.split()
-            known = list(map(self.table.recent.get, chunks))
+            if piece.isascii():
+                piece = piece.lower()
+            chunks = _BLANKS.split(piece) if _SEPARATORS.search(piece) else piece.split()
+            known = list(map(self.recent.get, chunks))
             if None in known:
                 known = [self._chunk(c) if ids is None else ids for c, ids in zip(chunks, known)]
             found += known
         return np.frombuffer(b"".join(found), "<u4")
 
-    @staticmethod
-    def normalise(text: str) -> str:
-        """Composed characters in lower case, each lowered without regard to its neighbours."""
-        if text.isascii():
-            return text.lower()
-        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-
     def _chunk(self, chunk: str) -> bytes:
-        table = self.table
-        found = table.recent.get(chunk) or table.earlier.get(chunk)
+        """The tokens of what stands between white space."""
+        found = self._remembered(chunk)
         if found is None:
-            words = self.words.findall(chunk)
-            found = b"".join(map(self._chunk, words)) if len(words) > 1 else _packed(
-                [token for word in words for token in self._word(word)])
-            if len(chunk) > 64:
-                return found
-        self.remember(chunk, found)
+            words = self.cut(self.normalise(chunk))
+            found = b"".join([self._word(word) for word, _ in words])
+            self._remember(chunk, found)
         return found
 
-    def remember(self, chunk: str, ids: bytes) -> None:
-        if len(self.table.recent) >= REMEMBERED_WORDS:
-            self.table.earlier, self.table.recent = self.table.recent, {}
-        self.table.recent[chunk] = ids
+    def _word(self, word: str) -> bytes:
+        """The tokens of a word whose bytes are given as letters."""
+        # visible ASCII characters stand for themselves, so such words are chunks as well
+        found = self._remembered(word) if word.isascii() else None
+        if found is None:
+            found = _packed(self.stream(word))
+            if word.isascii():
+                self._remember(word, found)
+        return found
+
+    def _remembered(self, chunk: str) -> bytes | None:
+        found = self.recent.get(chunk)
+        if found is None and (found := self.earlier.get(chunk)) is not None:
+            self._remember(chunk, found)
+        return found
 
-    def _word(self, word: str) -> Iterable[int]:
-        data = word.encode("utf-8", "surrogatepass")
-        if len(data) > 64:
-            return self.stream(data)
-        return self.merge([self.table.inner[b] for b in data[:-1]] + [self.table.final[data[-1]]])
+    def _remember(self, chunk: str, ids: bytes) -> None:
+        if len(chunk) > 64:
+            return
+        if len(self.recent) >= REMEMBERED_WORDS:
+            self.earlier, self.recent = self.recent, {}
+        self.recent[chunk] = ids
 
-    def stream(self, word: Iterable[int]) -> Iterator[int]:
+    def stream(self, letters: Iterable[str]) -> Iterator[int]:
         """The tokens of one word given byte by byte, each as soon as it can no longer change."""
         held: list[int] = []
         last = None
         full = max(2 * self.table.lookahead, 64)
-        for byte in word:
+        for letter in letters:
             if last is not None:
-                held.append(self.table.inner[last])
-            last = byte
+                held.append(self.inner[last])
+            last = letter
             if len(held) >= full:
                 at, stable = 0, len(held) - self.table.lookahead
                 for token in self.merge(held):
@@ -191,7 +203,7 @@ class Encoder:
                     at += self.table.lengths[token]
                 held = held[at:]
         if last is not None:
-            yield from self.merge(held + [self.table.final[last]])
+            yield from self.merge(held + [self.final[last]])
 
     def merge(self, tokens: list[int]) -> list[int]:
         """``tokens`` after all merges: always the one of lowest rank, the leftmost first."""
@@ -246,10 +258,11 @@ def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     ``tokenizer`` is the content of a tokenizer file.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(MergeList(tokenizer))
+    shared = documents.sparkSession.sparkContext.broadcast({"file": tokenizer})
 
     def start():
-        encoder = Encoder(shared.value)
+        # a Python worker keeps the encoder, and so the words it has met, from task to task
+        encoder = kept_in_worker(shared, "encoder", lambda: Encoder(shared.value["file"]))
 
         def compute(texts: pa.Array) -> list:
             ids = [encoder.encode(t) for t in texts.to_pylist()]
@@ -258,20 +271,21 @@ def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
 
         return compute
 
-    pickle_by_value(__name__)
+    pickle_by_value(__name__, "ctsentry.llm.words")
     return add_text_columns(documents, StructType([
         StructField("token_ids", ArrayType(IntegerType()))]), start)
 
 
 def decode_tokens(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` with ``token_names`` and ``decoded_text`` in place of ``token_ids``."""
-    shared = encoded.sparkSession.sparkContext.broadcast(MergeList(tokenizer))
+    shared = encoded.sparkSession.sparkContext.broadcast({"file": tokenizer})
     kept = [f for f in encoded.schema.fields if f.name != "token_ids"]
     out = StructType(kept + [StructField("token_names", StringType()),
                              StructField("decoded_text", StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(shared.value)
+        decoder = kept_in_worker(shared, "decoder",
+                                 lambda: Decoder(MergeList(shared.value["file"])))
         for batch in batches:
             for part in text_slices(batch, "token_ids"):
                 ids = part.column("token_ids")
@@ -279,6 +293,6 @@ def decode_tokens(encoded: DataFrame, tokenizer: str) -> DataFrame:
                     [*[part.column(f.name) for f in kept], decoder.token_names(ids),
                      pa.array(decoder.texts(ids), pa.string())], names=out.names)
 
-    pickle_by_value(__name__, "ctsentry.llm.batches")
+    pickle_by_value(__name__, "ctsentry.llm.batches", "ctsentry.llm.words")
     ids = F.coalesce("token_ids", F.array().cast("array<int>")).alias("token_ids")
     return encoded.select(*[f"`{f.name}`" for f in kept], ids).mapInArrow(run, out)

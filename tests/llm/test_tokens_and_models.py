@@ -34,7 +34,7 @@ def _id_lists(*ids):
 
 def test_encoding_equals_the_library(tokenizer):
     library, merges = Tokenizer.from_str(tokenizer), bpe.MergeList(tokenizer)
-    encoder, decoder = bpe.Encoder(merges), bpe.Decoder(merges)
+    encoder, decoder = bpe.Encoder(tokenizer), bpe.Decoder(merges)
     random.seed(5)
     parts = ["a", "the", "ing", "ß", "É", "é", "Σ", "İ", " ", "\n", "\x1c", "\xa0", "'s", "'LL",
              "!", "😀", "<|endoftext|>", "<", "|>", "9", "²", "̀", "th", "\x00", "-", "H̱"]
@@ -48,17 +48,25 @@ def test_encoding_equals_the_library(tokenizer):
                 == library.decode(ids, skip_special_tokens=False))
 
 
+def test_every_character_is_encoded_as_by_the_library(tokenizer):
+    library, encoder = Tokenizer.from_str(tokenizer), bpe.Encoder(tokenizer)
+    characters = [chr(c) for c in range(0x32000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(characters), 100):
+        text = " ".join(f"a{c}1 !{c}B" for c in characters[start:start + 100])
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_tokens_are_handed_on_before_a_word_ends(tokenizer):
-    merges = bpe.MergeList(tokenizer)
+    encoder = bpe.Encoder(tokenizer)
     read = []
 
     def letters():
-        for byte in b"thean" * 2000:
-            read.append(byte)
-            yield byte
+        for letter in "thean" * 2000:
+            read.append(letter)
+            yield letter
 
-    first = next(bpe.Encoder(merges).stream(letters()))
-    assert merges.names[first] == "the" and len(read) <= 2 * merges.lookahead + 1
+    first = next(encoder.stream(letters()))
+    assert encoder.table.names[first] == "the" and len(read) <= 2 * encoder.table.lookahead + 1
 
 
 def test_decoded_text_restores_words(spark, tokenizer):
@@ -69,7 +77,7 @@ def test_decoded_text_restores_words(spark, tokenizer):
 
 def test_characters_split_between_pieces_are_whole(tokenizer):
     merges = bpe.MergeList(tokenizer)
-    ids = _id_lists([], bpe.Encoder(merges).encode("中文 😀‍👩 ħŋ").tolist())
+    ids = _id_lists([], bpe.Encoder(tokenizer).encode("中文 😀‍👩 ħŋ").tolist())
     decoder = bpe.Decoder(merges)
     assert (list(decoder.texts(ids, together=1)) == list(decoder.texts(ids))
             == ["", "中文 😀‍👩 ħŋ "])
