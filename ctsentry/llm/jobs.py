@@ -152,7 +152,7 @@ def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every document: counts of the known forms, their digest, all spans."""
     documents = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = personal_data.find_personal_data(documents,
-                                             personal_data.fit_number_shapes(documents))
+                                             personal_data.fit_shapes(documents))
     spans = F.col("personal_data")
     known = F.filter(spans, lambda s: s["kind"].isin("email", "ip", "card", "phone"))
     return found.select(

@@ -1,12 +1,11 @@
-"""Personal data in texts: known forms, and numbers that labelers agree on.
-
-Emails, addresses, cards and phone numbers of a valid form are always found.
-Names and postal addresses are found by bounded word lists. Other long numbers are
-judged by weak supervision. Labelers (patterns, lists of prefixes, words around the
-number) vote on every candidate of the corpus;
-expectation-maximisation over the counts of vote patterns estimates how far each
-labeler can be trusted; a naive Bayes classifier over the shape of a number and
-its surroundings learns from the result. Everything runs in Spark's own
+"""Personal data in texts: known forms, and names, addresses and numbers that labelers agree on.
+
+Emails, IP addresses, cards and phone numbers of a valid form are always found.
+Names, postal addresses and other long numbers are judged by weak supervision.
+Labelers (patterns, word lists, words around the candidate) vote on every candidate
+of the corpus; for each kind, expectation-maximisation over the counts of vote patterns
+estimates how far each labeler can be trusted; a naive Bayes classifier over the shape
+of a candidate and its surroundings learns from the result and decides. Everything runs in Spark's own
 functions; only tables bounded by the number of patterns reach the driver.
 """
 
@@ -39,7 +38,7 @@ _NUMBER = (rf"(?<![0-9]){_GROUPED}|[+(]?(?<![0-9])[0-9](?=[\x20().0-9-]{{5}})[0-
            rf"(?:(?!(?<=[0-9]{{7}})[\x20(]|\x20++{_GROUPED})[\x20().-]++[0-9]++)*+")
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-#: Characters before a number that are searched for telling words.
+#: Characters before and after a candidate that are searched for telling words.
 CONTEXT = 30
 #: Characters that can lie within a span; after any other one a text may be cut.
 _WITHIN = r"[\p{L}\p{N}\p{M}._%+@\x20()'’,-]"
@@ -65,8 +64,15 @@ _FIRST_NAMES = "(?:" + "|".join("""
     Robert Sabine Samuel Sandra Sarah Sofía Sophie Stefan Stephen Steven Susan Susanne Thomas
     Ursula William Wolfgang""".split()) + r")\b"
 _WORD = r"\p{Lu}[\p{L}'’-]*\p{Ll}"
+#: Words that begin a sentence rather than a name.
+_OPENERS = (r"(?:A|An|And|As|Ask|At|But|By|Call|Contact|Dear|For|From|Hello|Hi|If|In|It|Meet|Of|On|Or|See"
+            r"|Tell|Thanks|The|This|To|When|With|Write)\b")
+_INITIAL = r"(?:\p{Lu}\.\x20)?"
+#: A title or a usual first name opens a name; so may any other word that neither follows.
 _NAME = (rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:{_TITLES}\x20(?:{_TITLES}\x20)?{_WORD}"
-         rf"|{_FIRST_NAMES}\x20(?:\p{{Lu}}\.\x20)?{_WORD})(?:\x20{_WORD})?(?!\p{{L}})")
+         rf"|{_FIRST_NAMES}\x20{_INITIAL}{_WORD}"
+         rf"|(?!{_OPENERS}){_WORD}\x20(?!{_TITLES}|{_FIRST_NAMES}){_INITIAL}{_WORD})"
+         rf"(?:\x20{_WORD})?(?!\p{{L}})")
 _STREET = (r"(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Ct|Square|Terrace"
            r"|Way|Place)\b")
 _STREET_BEFORE = r"(?:[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]alle|[Aa]venida|[Pp]laza|[Pp]aseo)\b"
@@ -74,9 +80,23 @@ _ADDRESS = (rf"(?<![\p{{L}}\p{{N}}])(?:[0-9]{{1,5}}[A-Za-z]?,?\x20(?:{_WORD}\x20
             rf"|[0-9]{{1,5}},?\x20{_STREET_BEFORE}(?:\x20\p{{L}}+){{0,3}}\x20{_WORD}(?!\p{{L}})"
             rf"|{_STREET_BEFORE}(?:\x20\p{{L}}+){{0,3}}\x20{_WORD},?\x20[0-9]{{1,5}}(?![0-9])"
             r"|\p{Lu}\p{Ll}+(?:straße|strasse|str\.|weg|platz|allee|gasse)\x20[0-9]{1,4}[a-z]?"
-            r"(?![\p{L}\p{N}]))")
+            r"(?![\p{L}\p{N}])"
+            rf"|[0-9]{{1,5}}[A-Za-z]?,?(?:\x20{_WORD}){{2,3}}(?!\p{{L}}))")
+_ANY_STREET = rf"{_STREET}|{_STREET_BEFORE}|(?:straße|strasse|str\.|weg|platz|allee|gasse)\x20"
 _PLACES = (r"\b(?:Street|Avenue|Road|University|College|School|Hospital|Airport|Station|Bridge|County"
-           r"|Island|Museum|Park|Prize|Company|Inc|Ltd|GmbH)\b")
+           r"|Island|Museum|Park|Prize|Company|Inc|Ltd|GmbH|Foundation|License|Public|General|Software"
+           r"|System|Project|Version|Chapter|Section|North|South|East|West|New|United)\b")
+#: Endings of usual nouns, and small words that follow verbs.
+_NOUNS = r"(?:tion|sion|ment|ness|ity|ism|ence|ance|ing|ology|ware|\b(?:Up|Out|Off|Down|Over))\b"
+_REPEATED = r"\b(\p{L}+)\x20\1\b"
+_MONTHS = (r"\b(?:January|February|March|April|May|June|July|August|September|October|November"
+           r"|December)\b")
+_BEFORE_NAMES = (r"(?i)\b(?:by|from|dear|contact|ask|call|meet|named|author|signed|name|with|regards"
+                 r"|thanks)[\s,:]+$")
+_AFTER_NAMES = r"^,?\s(?:said|says|wrote|writes|was born|lives|lived|told|joined|works|called)\b"
+_BEFORE_PLACES = r"(?i)\b(?:at|address|live[sd]?|visit|ship|deliver|located|office|home)\b[^.;]*$"
+_AFTER_PLACES = r"^,?\s(?:[0-9]{4,5}\b|\p{Lu}[\p{L}\x20]+,?\s[A-Z]{0,2}\s?[0-9]{4,5}\b)"
+_BEFORE_COUNTS = r"(?i)\b(?:page|chapter|version|figure|table|section|vol|no|in|since)\b\.?\s*$"
 
 
 def _digits(value: Column) -> Column:
@@ -91,20 +111,22 @@ def passes_luhn(digits: Column) -> Column:
 
 
 def _spans(text: Column, pattern: str, valid, item, kind: str) -> Column:
-    """``item(value, start, end, gap, next gap)`` of every valid match, in order.
+    """``item(match, start, end)`` of every valid match, in order.
+
+    A match has its ``value`` and the text up to its neighbours, ``gap`` before and ``after`` it.
 
     What lies between matches gives their places; only valid ones are gathered.
     """
-    pairs = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    pairs = let(F.split(text, pattern, -1), lambda gaps: F.arrays_zip(
+        gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
+        F.slice(gaps, 2, F.size(gaps)).alias("after")))
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.char_length(pair["gap"])
         end = start + F.coalesce(F.char_length(pair["value"]), F.lit(0))
         return F.struct(end.alias("at"), F.when(
             pair["value"].isNotNull() & valid(pair["value"]),
-            F.concat(state["found"], F.array(item(pair["value"], start, end, pair["gap"]))))
+            F.concat(state["found"], F.array(item(pair, start, end))))
             .otherwise(state["found"]).alias("found"))
 
     return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found")),
@@ -115,7 +137,7 @@ def known_forms(text: Column) -> Column:
     """Spans of valid emails, IPv4 addresses, cards and phone numbers."""
 
     def of_kind(kind: str, pattern: str, valid) -> Column:
-        return _spans(text, pattern, valid, lambda value, start, end, gap: F.struct(
+        return _spans(text, pattern, valid, lambda match, start, end: F.struct(
             F.lit(kind).alias("kind"), start.alias("start"), end.alias("end")), SPANS)
 
     none = F.array().cast(SPANS)
@@ -130,86 +152,121 @@ def known_forms(text: Column) -> Column:
         F.when(text.rlike(r"[0-9]{2}|[0-9][. -][0-9]|\+[0-9]"), numbers).otherwise(none))
 
 
-#: Each labeler votes + (personal), - (not) or 0 on a candidate ``c``.
-def _votes(c: Column) -> dict[str, Column]:
-    value, digits, before = c["value"], c["digits"], c["before"]
+def _vote(yes: Column, no: Column) -> Column:
+    """+ (personal), - (not) or 0."""
+    return F.when(yes, "+").when(no, "-").otherwise("0")
+
+
+def _around(c: Column) -> Column:
+    """What the words around a number are about; those before it count first."""
+
+    def about(words: Column) -> Column:
+        return F.when(words.rlike(_ABOUT_PEOPLE), "+").when(words.rlike(_ABOUT_THINGS), "-")
+
+    return F.coalesce(about(c["before"]), about(F.regexp_extract(c["after"], r"^[^.,;\n]*", 0)),
+                      F.lit("0"))
+
+
+def _number_votes(c: Column) -> list[Column]:
+    """Votes by form and by context.
+
+    One labeler knows phones, identity numbers and cards: a number is one of them at most, and
+    labelers that never agree would be taken for unreliable.
+    """
+    value, digits = c["value"], _digits(c["value"])
+    size = F.length(digits)
+    known = (value.rlike(r"^(?:\+[0-9]{1,3}[ -]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}$"
+                         r"|^[0-9]{3}-[0-9]{2}-[0-9]{4}$")
+             | size.between(13, 19) & digits.rlike(_CARD_PREFIX) & passes_luhn(digits))
+    other = (value.rlike(r"\.[0-9]+\.[0-9]+\.|\.$|[ .-]{2}|^(?:19|20)[0-9]{2}[-. ][0-9]{2}[-. ][0-9]{2}")
+             | (size < 9) | size.between(13, 19) & ~passes_luhn(digits))
+    return [_vote(known, other), _around(c)]
 
-    def vote(yes: Column, no: Column) -> Column:
-        return F.when(yes, "+").when(no, "-").otherwise("0")
 
+def _number_shape(c: Column) -> list[Column]:
+    """Length, marks between digits, check digit and context."""
+    digits = _digits(c["value"])
     size = F.length(digits)
-    return {
-        "phone_pattern": vote(
-            value.rlike(r"^(?:\+[0-9]{1,3}[ -]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}$"),
-            value.rlike(r"\.[0-9]+\.[0-9]+\.|\.$|[ .-]{2}")),
-        "id_pattern": vote(value.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"),
-                           value.rlike(r"^(?:19|20)[0-9]{2}[-. ][0-9]{2}[-. ][0-9]{2}")),
-        "card_pattern": vote(size.between(13, 19) & passes_luhn(digits),
-                             size.between(13, 19) | (size < 9)),
-        "card_prefix": vote(size.between(15, 16) & digits.rlike(_CARD_PREFIX), size > 16),
-        "context": vote(before.rlike(_ABOUT_PEOPLE), before.rlike(_ABOUT_THINGS)),
-    }
-
-
-def _shape(c: Column) -> list[Column]:
-    """What the classifier sees of a candidate: a few classes each."""
-    size = F.length(c["digits"])
     marks = F.regexp_replace(c["value"], "[0-9]", "")
     return [
         F.when(size < 9, "short").when(size < 12, "phone").when(size < 15, "long")
         .when(size < 17, "card").otherwise("longer"),
         F.when(marks == "", "plain").when(marks.rlike(r"^[+(]"), "phone")
         .when(marks.rlike(r"^(.)\1*$"), "even").otherwise("mixed"),
-        F.when(c["before"].rlike(_ABOUT_PEOPLE), "people")
-        .when(c["before"].rlike(_ABOUT_THINGS), "things").otherwise("none"),
+        F.when(size < 13, "0").when(passes_luhn(digits), "+").otherwise("-"),
+        _around(c),
     ]
 
 
-def candidates(text: Column) -> Column:
-    """Long numbers with their votes and shape."""
-    kind = "array<struct<start:int,end:int,votes:string,shape:string>>"
+def _name_votes(c: Column) -> list[Column]:
+    """Votes by lists of titles, first names and things, by the form and by context."""
+    value = c["value"]
+    return [
+        _vote(value.rlike(rf"^(?:{_TITLES}\x20|{_FIRST_NAMES})")
+              & ~value.rlike(rf"{_PLACES}|{_NOUNS}"), value.rlike(_PLACES)),
+        _vote(value.rlike(r"\x20\p{Lu}\.\x20"), value.rlike(rf"{_NOUNS}|{_REPEATED}")),
+        _vote(c["before"].rlike(_BEFORE_NAMES) | c["after"].rlike(_AFTER_NAMES),
+              c["before"].rlike(r"(?i)\b(?:the|an?|this|our)\s$")),
+    ]
 
-    def item(value: Column, start: Column, end: Column, gap: Column) -> Column:
-        described = F.struct(value.alias("value"), _digits(value).alias("digits"),
-                             F.right(gap, F.lit(CONTEXT)).alias("before"))
-        return let(described, lambda c: F.struct(
-            start.alias("start"), end.alias("end"),
-            F.concat(*_votes(c).values()).alias("votes"),
-            F.concat_ws(" ", *_shape(c)).alias("shape")))
 
-    found = _spans(text, _NUMBER, lambda v: F.length(_digits(v)).between(7, 19), item, kind)
-    return F.when(text.rlike(r"[0-9]"), found).otherwise(F.array().cast(kind))
+def _name_shape(c: Column) -> list[Column]:
+    """How the name opens, then the votes."""
+    return [F.when(c["value"].rlike(rf"^{_TITLES}\x20"), "title").otherwise("word"), *_name_votes(c)]
 
 
-def names_and_addresses(text: Column) -> Column:
-    """Spans of names and postal addresses that word lists vote for.
+def _address_votes(c: Column) -> list[Column]:
+    """Votes by words for streets, the number, and context before and after."""
+    value = c["value"]
+    return [
+        _vote(value.rlike(_ANY_STREET), value.rlike(rf"{_MONTHS}|{_NOUNS}|{_REPEATED}")),
+        _vote(value.rlike(r"[0-9][A-Za-z]\b"), value.rlike(r"\b(?:1[5-9]|20)[0-9]{2}\b")),
+        _vote(c["before"].rlike(_BEFORE_PLACES), c["before"].rlike(_BEFORE_COUNTS)),
+        _vote(c["after"].rlike(_AFTER_PLACES), F.lit(False)),
+    ]
 
-    A title and a usual first name speak for a name, a word for a place against it.
-    Names without either, and streets without a number, are not found.
-    """
-    none = F.array().cast(SPANS)
 
-    def of_kind(kind: str, pattern: str, valid) -> Column:
-        return F.when(text.rlike(pattern), _spans(
-            text, pattern, valid, lambda value, start, end, gap: F.struct(
-                F.lit(kind).alias("kind"), start.alias("start"), end.alias("end")),
-            SPANS)).otherwise(none)
+#: By kind: the pattern of candidates, how many digits they have, their votes and their shape.
+JUDGED = {
+    "name": (_NAME, (0, 0), _name_votes, _name_shape),
+    "address": (_ADDRESS, (1, 5), _address_votes, _address_votes),
+    "number": (_NUMBER, (7, 19), _number_votes, _number_shape),
+}
+
+
+def candidates(text: Column, kind: str = "number") -> Column:
+    """Places that may hold personal data of a kind of ``JUDGED``, with their votes and shape."""
+    pattern, digits, votes, shape = JUDGED[kind]
+    found = "array<struct<kind:string,start:int,end:int,votes:string,shape:string>>"
 
-    def votes(value: Column) -> Column:
-        return (value.rlike(rf"^{_TITLES}").cast("int") + value.rlike(_FIRST_NAMES).cast("int")
-                - 2 * value.rlike(_PLACES).cast("int"))
+    def item(match: Column, start: Column, end: Column) -> Column:
+        described = F.struct(match["value"].alias("value"),
+                             F.right(match["gap"], F.lit(CONTEXT)).alias("before"),
+                             F.left(match["after"], F.lit(CONTEXT)).alias("after"))
+        return let(described, lambda c: F.struct(
+            F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
+            F.concat(*votes(c)).alias("votes"),
+            F.concat_ws(" ", F.lit(kind), *shape(c)).alias("shape")))
+
+    return F.when(text.rlike(pattern), _spans(
+        text, pattern, lambda v: F.length(_digits(v)).between(*digits), item, found)).otherwise(
+        F.array().cast(found))
 
-    return F.concat(of_kind("name", _NAME, lambda v: votes(v) > 0),
-                    of_kind("address", _ADDRESS, lambda v: F.lit(True)))
+
+#: What is expected of a labeler before any text is read, as counts of votes on personal data
+#: and on other candidates: it seldom speaks for the wrong side.
+EXPECTED_VOTES = {"+": (4.0, 0.5), "0": (5.5, 35.0), "-": (0.5, 14.5)}
 
 
 def vote_posteriors(counts: dict[str, float], rounds: int = 200) -> dict[str, float]:
     """How likely each pattern of votes means personal data, by expectation-maximisation.
 
     The labelers are taken as independent given the truth; they start out as
-    equally reliable. ``counts`` tells how often each pattern occurs.
+    equally reliable. ``counts`` tells how often each pattern occurs. A pattern in which
+    no labeler speaks for personal data counts as none, so that the rest stay what they mean.
     """
-    belief = {p: 1 / (1 + math.exp(-1.5 * (p.count("+") - p.count("-")))) for p in counts}
+    belief = {p: 1 / (1 + math.exp(-1.5 * (p.count("+") - p.count("-")))) if "+" in p else 0.0
+              for p in counts}
     size = sum(counts.values())
     for _ in range(rounds):
         share = (sum(counts[p] * belief[p] for p in counts) + 1) / (size + 2)
@@ -218,14 +275,16 @@ def vote_posteriors(counts: dict[str, float], rounds: int = 200) -> dict[str, fl
             ratio = {}
             for vote in "+0-":
                 own = [p for p in counts if p[labeler] == vote]
-                yes = sum(counts[p] * belief[p] for p in own) + (2 if vote == "+" else 1)
-                no = sum(counts[p] * (1 - belief[p]) for p in own) + (2 if vote == "-" else 1)
-                ratio[vote] = math.log(yes / (size * share + 4)) - math.log(
-                    no / (size * (1 - share) + 4))
+                expected_yes, expected_no = EXPECTED_VOTES[vote]
+                yes = sum(counts[p] * belief[p] for p in own) + expected_yes
+                no = sum(counts[p] * (1 - belief[p]) for p in own) + expected_no
+                ratio[vote] = math.log(yes / (size * share + 10)) - math.log(
+                    no / (size * (1 - share) + 50))
             ratios.append(ratio)
         odds = math.log(share / (1 - share))
         new = {p: 1 / (1 + math.exp(-max(-500, min(500, odds + sum(
             r[v] for r, v in zip(ratios, p)))))) for p in counts}
+        new = {p: b if "+" in p else 0.0 for p, b in new.items()}
         moved = max((abs(new[p] - belief[p]) for p in counts), default=0)
         belief = new
         if moved < 1e-6:
@@ -233,16 +292,30 @@ def vote_posteriors(counts: dict[str, float], rounds: int = 200) -> dict[str, fl
     return belief
 
 
-def fit_number_shapes(documents: DataFrame, least: float = 0.5) -> list[str]:
-    """Shapes of numbers that are more likely than ``least`` personal data in this corpus.
+def fit_shapes(documents: DataFrame, least: float = 0.5) -> list[str]:
+    """Shapes of candidates that are more likely than ``least`` personal data in this corpus.
 
     Candidates of all documents are counted by votes and shape, which have a fixed
-    number of values; a naive Bayes classifier over the parts of a shape learns
-    from what the votes say.
+    number of values.
     """
-    found = F.flatten(F.transform(_blocks(F.coalesce("text", F.lit(""))), candidates))
+    found = F.flatten(F.transform(_blocks(F.coalesce("text", F.lit(""))), lambda part: F.concat(
+        *[candidates(part, kind) for kind in JUDGED])))
     rows = (documents.select(F.explode(found).alias("c"))
-                     .groupBy("c.votes", "c.shape").agg(F.count(F.lit(1)).alias("n")).collect())
+                     .groupBy("c.kind", "c.votes", "c.shape").agg(F.count(F.lit(1)).alias("n"))
+                     .collect())
+    return sorted(shape for kind in JUDGED for shape in personal_shapes(
+        [(r["votes"], r["shape"], r["n"]) for r in rows if r["kind"] == kind], least))
+
+
+fit_number_shapes = fit_shapes
+
+
+def personal_shapes(rows: list[tuple[str, str, int]], least: float) -> set[str]:
+    """The shapes among ``(votes, shape, count)`` that a naive Bayes classifier accepts.
+
+    It takes the parts of a shape as independent and learns from what the votes say. Shapes
+    that no labeler ever speaks for are not accepted.
+    """
     by_votes: dict[str, float] = {}
     for votes, _, n in rows:
         by_votes[votes] = by_votes.get(votes, 0) + n
@@ -258,7 +331,8 @@ def fit_number_shapes(documents: DataFrame, least: float = 0.5) -> list[str]:
             math.log(yes[part] / (yes[""] + 4)) - math.log(no[part] / (no[""] + 4))
             for part in enumerate(shape.split(" ")))
 
-    return sorted(s for s in {r["shape"] for r in rows} if odds(s) > math.log(least / (1 - least)))
+    return {shape for votes, shape, _ in rows
+            if belief[votes] > 0 and odds(shape) > math.log(least / (1 - least))}
 
 
 def _blocks(text: Column) -> Column:
@@ -266,28 +340,36 @@ def _blocks(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_BLOCK), F.lit(0))
 
 
-def _found(text: Column, number_shapes: list[str]) -> Column:
+def _found(text: Column, shapes: list[str]) -> Column:
     """All spans of a text, numbers of the given shapes only where nothing else lies."""
-    extra = F.filter(candidates(text), lambda c: c["shape"].isin(number_shapes))
-    return let(F.concat(known_forms(text), names_and_addresses(text)), lambda known: F.concat(
-        known, F.transform(
-            F.filter(extra, lambda c: ~F.exists(known, lambda k: (k["start"] < c["end"])
-                                                & (c["start"] < k["end"]))),
-            lambda c: F.struct(F.lit("number").alias("kind"), c["start"].alias("start"),
-                               c["end"].alias("end"))))).cast(SPANS)
+
+    def accepted(kind: str) -> Column:
+        own = [shape for shape in shapes if shape.startswith(f"{kind} ")]
+        if not own:
+            return F.array().cast(SPANS)
+        return F.transform(
+            F.filter(candidates(text, kind), lambda c: c["shape"].isin(own)),
+            lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"),
+                               c["end"].alias("end")))
+
+    return let(F.concat(known_forms(text), accepted("name"), accepted("address")),
+               lambda known: F.concat(known, F.filter(
+                   accepted("number"), lambda c: ~F.exists(
+                       known, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"]))))
+               ).cast(SPANS)
 
 
-def find_personal_data(documents: DataFrame, number_shapes: list[str]) -> DataFrame:
+def find_personal_data(documents: DataFrame, shapes: list[str]) -> DataFrame:
     """``documents`` with ``personal_data``: kind, start and end (exclusive) of each span.
 
-    Spans come by kind, then by start, and count code points. Numbers of the given
-    shapes are added where nothing else lies. Null and empty texts hold none. A column
+    Spans come by kind, then by start, and count code points. ``shapes`` are those of names,
+    addresses and numbers that ``fit_shapes`` accepts. Null and empty texts hold none. A column
     ``personal_data`` is replaced.
     """
     ranked = "array<struct<rank:int,start:int,end:int,kind:string>>"
 
     def step(state: Column, block: Column) -> Column:
-        moved = F.transform(_found(block, number_shapes), lambda s: F.struct(
+        moved = F.transform(_found(block, shapes), lambda s: F.struct(
             F.array_position(F.lit(KINDS), s["kind"]).cast("int").alias("rank"),
             (s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"),
             s["kind"].alias("kind")))
@@ -303,10 +385,10 @@ def find_personal_data(documents: DataFrame, number_shapes: list[str]) -> DataFr
     return documents.select(*kept, spans.cast(SPANS).alias("personal_data"))
 
 
-def masked(text: Column, number_shapes: list[str]) -> Column:
+def masked(text: Column, shapes: list[str]) -> Column:
     """``text`` with the kind of each piece of personal data in its place; null stays null."""
     parts = F.transform(_blocks(text), lambda part: let(
-        _found(part, number_shapes), lambda spans: mask(part, spans)))
+        _found(part, shapes), lambda spans: mask(part, spans)))
     return F.array_join(parts, "")
 
 

@@ -234,10 +234,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     score, and the natural log of how many passages like it a clean text of this
     length would hold by chance (at most one). Null and empty texts hold none.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 
     def start():
-        fitted, hasher = shared.value, WordHasher()
+        fitted, hasher = ToxicityModel(**shared.value), WordHasher()
 
         def compute(texts: pa.Array) -> list:
             found = [passages(x, fitted)

@@ -1,7 +1,11 @@
 """Every stage of the corpus pipeline on odd rows, and long lists in time that grows with them."""
 
 import hashlib
+import os
+import subprocess
+import sys
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,10 +80,30 @@ def test_long_lists_of_contacts_take_linear_time(spark):
                    for i in range(20_000))
     rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
     begin = time.monotonic()
-    found = personal_data.find_personal_data(rows, []).select(
+    shapes = personal_data.fit_shapes(rows)
+    found = personal_data.find_personal_data(rows, shapes).select(
         F.size("personal_data"), F.element_at("personal_data", 20_000)).first()
     last = text.rindex("p19999")
-    assert found[0] == 40_000 and (found[1].start, found[1].end) == (last, len(text) - 1)
-    hidden = rows.select(personal_data.masked(F.col("text"), []).alias("t")).first().t
+    assert found[0] == 60_000 and (found[1].start, found[1].end) == (last, len(text) - 1)
+    hidden = rows.select(personal_data.masked(F.col("text"), shapes).alias("t")).first().t
     assert hidden.count("<name>; ") == hidden.count("<email>\n") == 20_000
     assert time.monotonic() - begin < 120
+
+
+def test_executors_need_no_package(tmp_path, sf001):
+    # the package is on the driver's path alone, which Python workers do not share
+    package = Path(jobs.__file__).parents[2]
+    script = f"""
+import sys
+sys.path.insert(0, {str(package)!r})
+from ctsentry.llm import jobs
+from ctsentry.session import build_session
+spark = build_session("local[2]", 2)
+for job in (jobs.run_toxicity, jobs.run_quality_model, jobs.run_bpe_round_trip, jobs.run_packing,
+            jobs.run_secret_scan, jobs.run_near_duplicates):
+    job(spark, {str(sf001)!r}).write.format("noop").mode("overwrite").save()
+"""
+    environment = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment,
+                          capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-3000:]
