@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ctsentry.llm.bpe import read_tokenizer
 from ctsentry.llm.jobs import corpus_table
 from ctsentry.llm.packing import pack
-from ctsentry.llm.personal_data import fit_number_shapes, masked
+from ctsentry.llm.personal_data import fit_shapes, masked
 from ctsentry.llm.quality_model import fit_quality, score_quality
 from ctsentry.llm.simhash import keep_one_of_each
 from ctsentry.llm.toxicity import fit_toxicity, score_toxicity
@@ -62,7 +62,7 @@ def mask_personal_data(spark: SparkSession, documents: DataFrame, tables_dir: st
 
     Only ``text`` and ``n_chars``, if there is one, change; null texts stay null.
     """
-    found = documents.withColumn("text", masked(F.col("text"), fit_number_shapes(documents)))
+    found = documents.withColumn("text", masked(F.col("text"), fit_shapes(documents)))
     if "n_chars" in documents.columns:
         found = found.withColumn("n_chars", F.char_length("text").cast("long"))
     return found
