@@ -307,9 +307,6 @@ def fit_shapes(documents: DataFrame, least: float = 0.5) -> list[str]:
         [(r["votes"], r["shape"], r["n"]) for r in rows if r["kind"] == kind], least))
 
 
-fit_number_shapes = fit_shapes
-
-
 def personal_shapes(rows: list[tuple[str, str, int]], least: float) -> set[str]:
     """The shapes among ``(votes, shape, count)`` that a naive Bayes classifier accepts.
 
