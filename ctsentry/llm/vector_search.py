@@ -3,8 +3,8 @@
 Distances of every vector to a set of pivots are computed once. By the triangle
 inequality the largest difference between a query's and a candidate's pivot
 distances is a lower bound of their own distance, and so gives an upper bound of
-their inner product. Candidates are evaluated in the order of that bound until
-none that is left can reach the best ``k``.
+their inner product. Candidates near the same pivot lie in groups, and a group is
+evaluated at once for those queries whose best ``k`` it may still reach.
 """
 
 from __future__ import annotations
@@ -20,10 +20,14 @@ from ctsentry.session import pickle_by_value
 
 #: Vectors that one packed block holds.
 BLOCK_ROWS = 4096
-QUERY_ROWS = 1024
-FIRST_EVALUATED = 64
+QUERY_ROWS = 4096
+#: Candidates of a block that are ruled out or evaluated together.
+GROUP_ROWS = 512
+#: Query blocks whose best matches a task holds before it passes them on.
+HELD_BLOCKS = 256
 #: Whole numbers under this size, and their sums, are exact as doubles.
 EXACT = 2.0 ** 53
+EXACT_SINGLE = 2.0 ** 24
 
 
 def usable_vectors(vectors: DataFrame, scale: float) -> DataFrame:
@@ -63,10 +67,12 @@ def _packed(vectors: DataFrame, pivots: np.ndarray, rows: int) -> DataFrame:
                 part = batch.slice(first, rows)
                 values = part.column("vector").to_pylist()
                 matrix = _matrix(values, max(map(len, values)))
+                distances = pivot_distances(matrix, pivots)
+                order = np.lexsort((distances.min(axis=1), distances.argmin(axis=1)))
+                ids = part.column("vec_id").to_numpy().astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x.tobytes()]) for x in (
-                        part.column("vec_id").to_numpy().astype(np.int64), matrix,
-                        pivot_distances(matrix, pivots))], names=["ids", "matrix", "distances"])
+                    [pa.array([x[order].tobytes()]) for x in (ids, matrix, distances)],
+                    names=["ids", "matrix", "distances"])
 
     return vectors.mapInArrow(run, "ids binary, matrix binary, distances binary")
 
@@ -81,26 +87,67 @@ def exact_products(matrix: np.ndarray, query: np.ndarray) -> np.ndarray:
                      for row in matrix], np.int64)
 
 
-def best_in_block(query: np.ndarray, own_id: int, bounds: np.ndarray, ids: np.ndarray,
-                  matrix: np.ndarray, k: int) -> list[tuple[int, int]]:
-    """The ``k`` best ``(score, vec_id)`` of a block, evaluated by falling upper ``bounds``.
-
-    Evaluation stops once the next bound is under the ``k``-th best score so far.
+def products(matrix: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Inner products of every query with every row of ``matrix``, as longs."""
+    sizes = [np.sqrt((m * m).sum(axis=1).max(initial=0)) for m in (matrix, queries)]
+    # no part of a sum exceeds the product of the lengths, so single precision may be exact
+    if max(*sizes, sizes[0] * sizes[1]) < EXACT_SINGLE:
+        return queries.astype(np.float32) @ matrix.astype(np.float32).T
+    return np.array([exact_products(matrix, query) for query in queries]).reshape(
+        len(queries), len(matrix))
+
+
+class Best:
+    """The ``k`` best ``(score, vec_id)`` found so far for each query of a block."""
+
+    def __init__(self, query_ids: np.ndarray, k: int):
+        self.query_ids, self.k = query_ids, k
+        self.rows, self.scores, self.ids = (np.zeros(0, np.int64) for _ in range(3))
+        #: What a score must reach to count, per query.
+        self.least = np.full(len(query_ids), -2 ** 63, np.int64)
+
+    def add(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        other = ids != self.query_ids[rows]
+        rows = np.concatenate([self.rows, rows[other]])
+        scores = np.concatenate([self.scores, scores[other].astype(np.int64)])
+        ids = np.concatenate([self.ids, ids[other]])
+        order = np.lexsort((ids, ~scores, rows))
+        rows = rows[order]
+        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        kept = order[place < self.k]
+        self.least[rows[place == self.k - 1]] = scores[order[place == self.k - 1]]
+        self.rows, self.scores, self.ids = rows[place < self.k], scores[kept], ids[kept]
+
+    def batch(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (self.query_ids[self.rows], self.ids, self.scores)],
+            names=["query_id", "vec_id", "score"])
+
+
+def improve(best: Best, queries: np.ndarray, query_distances: np.ndarray, ids: np.ndarray,
+            matrix: np.ndarray, distances: np.ndarray) -> None:
+    """Add a block of candidates to ``best``, group by group.
+
+    A group is evaluated only for the queries whose upper bound over the whole group
+    reaches their ``k``-th best score so far.
     """
-    order = np.argsort(-bounds, kind="stable")
-    order = order[ids[order] != own_id]
-    scores, found = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    at, size = 0, FIRST_EVALUATED
-    while at < len(order):
-        if len(scores) == k and bounds[order[at]] < scores[-1]:
-            break
-        part = order[at:at + size]
-        scores = np.concatenate([scores, exact_products(matrix[part], query)])
-        found = np.concatenate([found, ids[part]])
-        best = np.lexsort((found, ~scores))[:k]
-        scores, found = scores[best], found[best]
-        at, size = at + size, size * 2
-    return list(zip(scores.tolist(), found.tolist()))
+    width = max(queries.shape[1], matrix.shape[1])
+    queries, matrix = _matrix(queries, width), _matrix(matrix, width)
+    sizes, squares = (queries * queries).sum(axis=1), (matrix * matrix).sum(axis=1)
+    for first in range(0, len(ids), GROUP_ROWS):
+        group = slice(first, first + GROUP_ROWS)
+        low, high = distances[group].min(axis=0), distances[group].max(axis=0)
+        nearest = np.maximum(low - query_distances, query_distances - high).max(axis=1, initial=0)
+        total = sizes + squares[group].max()
+        # rounding may put a bound too low by a tiny share of the squares
+        bounds = (total - nearest * nearest) / 2 + 1 + 1e-9 * total
+        open_queries = np.flatnonzero(bounds >= best.least)
+        if len(open_queries):
+            scores = products(matrix[group], queries[open_queries])
+            rows, columns = np.nonzero(
+                scores >= best.least[open_queries, None].astype(scores.dtype))
+            if len(rows):
+                best.add(open_queries[rows], scores[rows, columns], ids[group][columns])
 
 
 def search(vectors: DataFrame, is_query: Column, k: int = 10, scale: float = 1024.0,
@@ -109,8 +156,9 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, scale: float = 102
 
     ``vectors`` holds ``vec_id`` and ``embedding``; queries are the rows for which
     ``is_query`` holds. Equal scores go by the smaller id. A shorter vector counts as
-    filled up with zeros. Queries travel in blocks to every block of candidates,
-    so no task holds more than one block of each.
+    filled up with zeros. Queries travel in blocks to every lane of candidates. There are
+    as many lanes as the cluster can use, however large the table is, since each
+    takes a copy of the queries and gives ``k`` matches for each of them.
     """
     usable = usable_vectors(vectors, scale)
     # a fixed number of rows, whatever the size of the table
@@ -118,7 +166,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, scale: float = 102
               .limit(pivots).select("vector").collect()]
     points = _matrix(chosen, max(map(len, chosen), default=0))
     spark = vectors.sparkSession
-    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lanes = 4 * spark.sparkContext.defaultParallelism
     pickle_by_value(__name__)
     candidates = (_packed(usable, points, BLOCK_ROWS)
                   .withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes))))
@@ -128,18 +176,22 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, scale: float = 102
                                                         F.lit(lanes - 1).cast("long")))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[bytes, Best] = {}
         for batch in batches:
             for row in range(batch.num_rows):
                 one = {n: np.frombuffer(batch.column(n)[row].as_buffer(),
                                         np.int64 if n.endswith("ids") else np.float64)
                        for n in batch.schema.names}
-                found = _best_of_pair(
-                    one["query_ids"], *_shaped(one["query_ids"], one["query_matrix"],
-                                               one["query_distances"]),
-                    one["ids"], *_shaped(one["ids"], one["matrix"], one["distances"]), k)
-                columns = list(zip(*found)) or [(), (), ()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                                 names=["query_id", "vec_id", "score"])
+                block = one["query_ids"].tobytes()
+                if block not in found:
+                    if len(found) == HELD_BLOCKS:
+                        yield from (best.batch() for best in found.values())
+                        found.clear()
+                    found[block] = Best(one["query_ids"].copy(), k)
+                improve(found[block],
+                        *_shaped(one["query_ids"], one["query_matrix"], one["query_distances"]),
+                        one["ids"], *_shaped(one["ids"], one["matrix"], one["distances"]))
+        yield from (best.batch() for best in found.values())
 
     pairs = candidates.join(queries, "lane").drop("lane")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -150,21 +202,3 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, scale: float = 102
 
 def _shaped(ids: np.ndarray, *flat: np.ndarray) -> list[np.ndarray]:
     return [x.reshape(len(ids), -1) for x in flat]
-
-
-def _best_of_pair(query_ids: np.ndarray, queries: np.ndarray, query_distances: np.ndarray,
-                  ids: np.ndarray, matrix: np.ndarray, distances: np.ndarray,
-                  k: int) -> list[tuple[int, int, int]]:
-    """``(query_id, vec_id, score)``: the best of one block for every query of another."""
-    width = max(queries.shape[1], matrix.shape[1])
-    queries, matrix = _matrix(queries, width), _matrix(matrix, width)
-    squares = (matrix * matrix).sum(axis=1)
-    out = []
-    for own_id, query, away in zip(query_ids.tolist(), queries, query_distances):
-        nearest = np.abs(distances - away).max(axis=1, initial=0)
-        size = float(query @ query)
-        # rounding may put a bound too low by a tiny share of the squares
-        bounds = (size + squares - nearest * nearest) / 2 + 1 + 1e-9 * (size + squares)
-        out += [(own_id, vec_id, score) for score, vec_id in
-                best_in_block(query, own_id, bounds, ids, matrix, k)]
-    return out

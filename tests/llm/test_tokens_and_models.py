@@ -224,3 +224,18 @@ def test_large_components_do_not_overflow():
 def test_search_of_an_empty_table(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_search.search(none, F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_groups_of_candidates_lose_no_match():
+    rng = np.random.default_rng(3)
+    matrix = rng.integers(-9, 10, (1500, 4)).astype(float)
+    ids, points = np.arange(1500), matrix[:3]
+    away = vector_search.pivot_distances(matrix, points)
+    best = vector_search.Best(ids[:40], 10)
+    for first in range(0, 1500, 600):
+        part = slice(first, first + 600)
+        vector_search.improve(best, matrix[:40], away[:40], ids[part], matrix[part], away[part])
+    expected = [(q, i, s) for q in range(40) for s, i in sorted(
+        ((int(matrix[q] @ matrix[i]), i) for i in range(1500) if i != q),
+        key=lambda m: (-m[0], m[1]))[:10]]
+    assert list(zip(*(c.to_pylist() for c in best.batch().columns))) == expected
