@@ -34,6 +34,7 @@ from ctsentry.functions.timeconv import utc_now_ntz
 from ctsentry.operators import scoring, silver, whitelist
 from ctsentry.session import scratch_path
 from ctsentry.sources import batches
+from ctsentry.streaming.raw import limited_reader
 
 
 def silver_batch(raw_batch: DataFrame, loaded_at=None) -> DataFrame:
@@ -50,6 +51,15 @@ def gold_batch(silver_rows: DataFrame, brands: DataFrame, terms: DataFrame,
     return scoring.alerts(kept, brands, terms, settings, extra_columns=["file_name"])
 
 
+def write_silver(rows: DataFrame, silver_path: str, batch_id: int) -> None:
+    """Write one batch of SILVER rows by day seen.
+
+    The rows are brought together by day first; otherwise every task would write a
+    file for each day it holds, and files would outgrow the rows.
+    """
+    batches.write_batch(rows.hint("rebalance", "seen_date"), silver_path, batch_id, ["seen_date"])
+
+
 def _generation(fingerprint: str) -> str:
     return f"dims={fingerprint[:16]}"
 
@@ -100,7 +110,8 @@ class AlertTable:
                                 extra_columns=["file_name", "batch_id"])
         ids = batches.child_numbers(self.spark, self.silver_path, "batch_id")
         if ids:
-            alerts.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+            (alerts.hint("rebalance", "batch_id").write.mode("overwrite")
+                   .partitionBy("batch_id").parquet(path))
         for i in ids:
             batches.write_text(self.spark, f"{path}/batch_id={i}/{batches.SUCCESS}", "")
 
@@ -114,7 +125,7 @@ class AlertTable:
         with self._lock:
             # first the change, if any, so that no batch is scored with outdated reference data
             path, brands, terms = self._follow()
-            batches.write_batch(rows, self.silver_path, batch_id, ["seen_date"])
+            write_silver(rows, self.silver_path, batch_id)
             batches.write_batch(gold_batch(rows.drop("seen_date"), brands, terms, self.settings),
                                 path, batch_id)
 
@@ -122,13 +133,12 @@ class AlertTable:
 def start_silver_stream(spark: SparkSession, raw_path: str, silver_path: str, checkpoint: str,
                         alerts: AlertTable | None = None, once: bool = True,
                         every: str = "1 minute",
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Follow the RAW table; write SILVER (and the alerts, if a table is given) for every
     new micro-batch. Empty micro-batches write nothing."""
-    reader = spark.readStream.schema(schemas.RAW)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.parquet(raw_path)
+    raw = (limited_reader(spark, max_files_per_trigger, max_bytes_per_trigger)
+           .schema(schemas.RAW).parquet(raw_path))
     if alerts is not None:
         alerts.follow_reference()
 
@@ -138,7 +148,7 @@ def start_silver_stream(spark: SparkSession, raw_path: str, silver_path: str, ch
         rows = silver_batch(batch).withColumn("seen_date", F.to_date("seen_at")).persist()
         try:
             if alerts is None:
-                batches.write_batch(rows, silver_path, batch_id, ["seen_date"])
+                write_silver(rows, silver_path, batch_id)
             else:
                 alerts.add(rows, batch_id)
         finally:
