@@ -3,12 +3,20 @@
 Spark's streaming aggregation holds, per key, the best row seen so far (a
 ``min`` over a struct whose leading fields encode the preference order), in
 the checkpointed state store, so restarts keep the state and replays change
-nothing. Every micro-batch emits only the keys it changed (update mode); the
-callback merges them into the keyed table, written as a new version.
+nothing. Every micro-batch emits only the keys it changed (update mode).
+
+The keyed table is a list of parts, oldest first, in which a key's newest row counts.
+A micro-batch adds its changed rows as a part of their own. Parts that are not much
+larger than what came after them are then merged, so that there are always few parts,
+and a row is written again only as often as the table doubles, not with every
+micro-batch.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +27,7 @@ from ctsentry import schemas
 from ctsentry.functions.timeconv import utc_now_ntz
 from ctsentry.operators import silver
 from ctsentry.sources import batches
+from ctsentry.streaming.raw import limited_reader
 from ctsentry.streaming.silver import current_gold_path
 
 
@@ -61,6 +70,62 @@ def merge_into(previous: DataFrame | None, updates: DataFrame, keys: list[str])
     return kept.unionByName(updates)
 
 
+def _parts(spark: SparkSession, table_path: str) -> tuple[int, dict]:
+    """Number of the last batch in the table, and the table's keys and parts."""
+    done = batches.text_numbers(spark, f"{table_path}/lists")
+    if not done:
+        return -1, {"keys": [], "parts": []}
+    return done[-1], json.loads(batches.read_text(spark, f"{table_path}/lists/{done[-1]}.json"))
+
+
+def _merged(spark: SparkSession, table_path: str, parts: list[dict], keys: list[str]) -> DataFrame:
+    """The newest row of every key in ``parts``."""
+    frames = [spark.read.parquet(f"{table_path}/{part['folder']}") for part in parts]
+    return reduce(lambda newer, older: merge_into(older, newer, keys), reversed(frames))
+
+
+def upsert(spark: SparkSession, changed: DataFrame, table_path: str, batch_id: int,
+           keys: list[str]) -> None:
+    """Put the ``changed`` rows, one per key, in place of those the table has; once per batch."""
+    last, table = _parts(spark, table_path)
+    if last >= batch_id:
+        return
+
+    def write(rows: DataFrame, folder: str) -> dict:
+        rows.write.mode("overwrite").parquet(f"{table_path}/{folder}")
+        return {"folder": folder,
+                "rows": spark.read.schema(rows.schema).parquet(f"{table_path}/{folder}").count()}
+
+    new = write(changed, f"changed={batch_id}")
+    if not new["rows"]:
+        return
+    parts, tail = table["parts"], [new]
+    while parts and parts[-1]["rows"] <= 2 * sum(part["rows"] for part in tail):
+        tail = [parts[-1], *tail]
+        parts = parts[:-1]
+    if len(tail) > 1:
+        tail = [write(_merged(spark, table_path, tail, keys), f"merged={batch_id}")]
+    batches.write_text(spark, f"{table_path}/lists/{batch_id}.json",
+                       json.dumps({"keys": keys, "parts": parts + tail}))
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, so that it may outgrow the memory."""
+    wanted = {"spark.sql.streaming.stateStore.providerClass":
+              "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+              "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+              "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true"}
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def start_keyed_upsert(stream: DataFrame, table_path: str, checkpoint: str, keys: list[str],
                        preference: list[Column], payload: list[str], once: bool = True,
                        every: str = "1 minute") -> StreamingQuery:
@@ -69,19 +134,13 @@ def start_keyed_upsert(stream: DataFrame, table_path: str, checkpoint: str, keys
     best = best_per_key(stream, keys, preference, payload)
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
-        if changed.isEmpty():
-            return
-        current = batches.latest_version(spark, table_path)
-        if current is not None and current >= batch_id:
-            return
-        previous = batches.read_latest(spark, table_path)
-        merged = merge_into(previous, changed.select(*keys, *payload), keys)
-        batches.write_version(merged, table_path, batch_id)
+        upsert(spark, changed.select(*keys, *payload), table_path, batch_id, keys)
 
     writer = (best.writeStream.outputMode("update").foreachBatch(each_batch)
                   .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)
-    return writer.start()
+    with _state_on_disk(spark):
+        return writer.start()
 
 
 LATEST_PAYLOAD = [c for c in schemas.ALERT_COLUMNS if c not in ("domain", "brand_name",
@@ -118,13 +177,12 @@ SILVER_PAYLOAD = [c for c in schemas.SILVER.fieldNames() if c not in ("cert_sha2
 
 def start_silver_dedupe_stream(spark: SparkSession, raw_path: str, table_path: str,
                                checkpoint: str, once: bool = True, every: str = "1 minute",
-                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+                               max_files_per_trigger: int | None = None,
+                               max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Keep one silver row per (cert_sha256, domain) across all micro-batches:
     the earliest sighting so far, corrected when an earlier one arrives late."""
-    reader = spark.readStream.schema(schemas.RAW)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.parquet(raw_path)
+    raw = (limited_reader(spark, max_files_per_trigger, max_bytes_per_trigger)
+           .schema(schemas.RAW).parquet(raw_path))
     named = silver.homoglyph_fold(silver.domain_parts(silver.explode_domains(raw)))
     rows = named.select(*schemas.SILVER_COLUMNS, utc_now_ntz().alias("loaded_at"))
     return start_keyed_upsert(rows, table_path, checkpoint, ["cert_sha256", "domain"],
@@ -132,7 +190,8 @@ def start_silver_dedupe_stream(spark: SparkSession, raw_path: str, table_path: s
 
 
 def read_keyed(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The latest version of a keyed table (of its current generation, if any)."""
+    """The rows of a keyed table (of its current generation, if any); None before the first."""
     current = batches.read_text(spark, f"{table_path}/_current")
     root = f"{table_path}/{current.strip()}" if current else table_path
-    return batches.read_latest(spark, root)
+    _, table = _parts(spark, root)
+    return _merged(spark, root, table["parts"], table["keys"]) if table["parts"] else None
