@@ -22,9 +22,13 @@ def limited_reader(spark: SparkSession, max_files: int | None,
     """A file stream reader whose micro-batches are limited by files or by bytes, not by both.
 
     Every micro-batch has a fixed cost, so many small files are better limited by bytes.
+    Spark looks up the files of a micro-batch in tasks, by default one for each file. A
+    task costs far more than a look-up, so the session is set to a few tasks for each core.
     """
     if max_files and max_bytes:
         raise ValueError("limit micro-batches by files or by bytes, not by both")
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                   str(2 * spark.sparkContext.defaultParallelism))
     reader = spark.readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))

@@ -26,6 +26,21 @@ def test_micro_batches_can_be_limited_by_bytes(spark, tmp_path):
     assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
 
 
+def test_looking_up_landed_files_takes_few_tasks(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(60):
+        with gzip.open(landing / f"{i}.jsonl.gz", "wt") as out:
+            out.write('{"a": 1}\n')
+    query = raw.start_raw_stream(spark, str(landing), str(tmp_path / "raw"), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "raw")).count() == 60
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(str(query.runId))
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) < 60
+
+
 def test_silver_files_do_not_multiply_by_tasks(spark, tmp_path):
     rows = spark.range(0, 400, 1, 8).select("id", F.date_add(
         F.lit("2026-07-01").cast("date"), (F.col("id") % 5).cast("int")).alias("seen_date"))
