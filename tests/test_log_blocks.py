@@ -3,8 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from ctsentry.sources import log_blocks
+from ctsentry.sources import ct_source, log_blocks
 
 # Two made-up logs; the indexes of the first have gaps, and one of its entries is there twice.
 A, B = "https://a.example/", "https://b.example/"
@@ -27,3 +28,17 @@ def test_blocks_hold_the_next_entries_of_one_log_each(spark, entries, tmp_path):
         assert spark.read.parquet(path).select(entries.columns).exceptAll(entries).count() == 0
         assert spark.read.parquet(path).count() == entries.count()
     assert os.listdir(tmp_path) == []
+
+
+def test_blocks_serve_a_log_as_the_table_does(spark, entries, tmp_path):
+    table, path = str(tmp_path / "table"), str(tmp_path / "blocks")
+    entries.filter(F.col("entry_index") != 900).write.parquet(table)
+    log_blocks.write_blocks(spark.read.parquet(table), path, 3)
+    stored, blocks = ct_source.TableTransport(table, 100), ct_source.BlockTransport(path, 100)
+    for url in (A, B, "https://unknown.example/"):
+        for start in (0, 3, 5, 901, 902, 5001, 70001, 70002):
+            for end in (4, 902, 80000):
+                assert (blocks.first_at_or_after(url, start, end)
+                        == stored.first_at_or_after(url, start, end))
+                part = ct_source.EntrySlice(url, None, start, end)
+                assert ct_source.read_slice(blocks, part) == ct_source.read_slice(stored, part)
