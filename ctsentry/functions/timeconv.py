@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ctsentry.functions.once import bound
+
 # Year 1 to year 9999 in epoch seconds: the range TIMESTAMP_NTZ can hold.
 _MIN_EPOCH_S = -62135596800
 _MAX_EPOCH_S = 253402300799
@@ -17,11 +19,10 @@ _MAX_EPOCH_S = 253402300799
 def epoch_seconds_to_ntz(seconds: Column) -> Column:
     """Whole epoch seconds (any integral type) to a UTC TIMESTAMP_NTZ; null
     outside the representable range, however large the number is."""
-    s = seconds.try_cast("bigint")
-    return F.when(
+    return bound(seconds.try_cast("bigint"), lambda s: F.when(
         s.between(_MIN_EPOCH_S, _MAX_EPOCH_S),
         F.timestamp_add("SECOND", s, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")),
-    )
+    ))
 
 
 def utc_now_ntz() -> Column:

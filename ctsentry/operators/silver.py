@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ctsentry import schemas
 from ctsentry.functions import text
+from ctsentry.functions.once import bound, computed_once
 from ctsentry.functions.ranking import first_per_key
 from ctsentry.functions.timeconv import epoch_seconds_to_ntz, utc_now_ntz
 
@@ -30,15 +31,16 @@ DOMAINS_PATH = "$.data.leaf_cert.all_domains"
 def parse_line(line: Column) -> Column:
     """A staged line as a VARIANT; null unless it is exactly one JSON value.
 
-    The parser ignores what follows a complete value. Text after it breaks at
-    least one of two enclosing forms, a list of one element and an object, so the
-    line has to parse in both. A key that repeats keeps its last value.
+    The parser ignores what follows a complete value. So the line is parsed as the first
+    element of a list whose second is the line's own digest: text that ends the list early
+    would have to hold that digest. A key that repeats keeps its last value.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    keyed = F.try_parse_json(F.concat(F.lit('{"value":'), line, F.lit("}")))
-    alone = F.variant_get(listed, "$[1]", "variant").isNull() & keyed.isNotNull()
-    return F.when(alone, F.variant_get(listed, "$[0]", "variant"))
+    digest = F.sha2(line, 256)
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), digest, F.lit('"]')))
+    return bound(listed, lambda both: F.when(
+        F.try_variant_get(both, "$[1]", "string") == digest,
+        F.variant_get(both, "$[0]", "variant")))
 
 
 def raw_load(lines: DataFrame, loaded_at: Column | None = None) -> DataFrame:
@@ -48,27 +50,27 @@ def raw_load(lines: DataFrame, loaded_at: Column | None = None) -> DataFrame:
     skipped without failing the load.
     """
     stamp = loaded_at if loaded_at is not None else utc_now_ntz()
-    return (lines.select(parse_line(F.col("line")).alias("v"), "file_name")
+    return (computed_once(lines, {"v": parse_line(F.col("line"))})
                  .filter(F.col("v").isNotNull())
                  .select("v", "file_name", stamp.alias("loaded_at")))
 
 
 def variant_string(v: Column, path: str) -> Column:
     """The string at ``path``; null when absent, null, or not a string."""
-    node = F.variant_get(v, path, "variant")
-    return F.when(F.schema_of_variant(node) == "STRING",
-                  F.variant_get(node, "$", "string"))
+    return bound(F.variant_get(v, path, "variant"), lambda node: F.when(
+        F.schema_of_variant(node) == "STRING", F.variant_get(node, "$", "string")))
 
 
 def variant_epoch_seconds(v: Column, path: str) -> Column:
     """A JSON number at ``path`` rounded half up to whole seconds, as a UTC
     TIMESTAMP_NTZ; null when absent or not a number."""
-    node = F.variant_get(v, path, "variant")
-    kind = F.schema_of_variant(node)
-    numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | \
-        kind.startswith("DECIMAL")
-    seconds = F.try_variant_get(node, "$", "decimal(38,0)")
-    return F.when(numeric, epoch_seconds_to_ntz(seconds))
+    def seconds(node: Column) -> Column:
+        kind = F.schema_of_variant(node)
+        numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | \
+            kind.startswith("DECIMAL")
+        return F.when(numeric, F.try_variant_get(node, "$", "decimal(38,0)"))
+
+    return epoch_seconds_to_ntz(bound(F.variant_get(v, path, "variant"), seconds))
 
 
 def extract_fields(raw: DataFrame) -> DataFrame:
@@ -86,9 +88,9 @@ def extract_fields(raw: DataFrame) -> DataFrame:
 
 
 def _domain_array(v: Column) -> Column:
-    node = F.variant_get(v, DOMAINS_PATH, "variant")
-    return F.when(F.schema_of_variant(node).startswith("ARRAY"),
-                  F.try_variant_get(node, "$", "array<string>"))
+    return bound(F.variant_get(v, DOMAINS_PATH, "variant"), lambda node: F.when(
+        F.schema_of_variant(node).startswith("ARRAY"),
+        F.try_variant_get(node, "$", "array<string>")))
 
 
 def explode_domains(raw: DataFrame) -> DataFrame:

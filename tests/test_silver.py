@@ -56,6 +56,20 @@ def test_invalid_lines_are_skipped_and_values_of_any_kind_are_loaded(spark):
     assert len(raw) == 3
 
 
+def test_a_line_is_one_whole_value(spark):
+    # Deliberately corrupted lines, made up for the test.
+    broken = ['{"a": 1} {"b": 2}', "1, 2", "1]", '1], "x"', '1, "x"]', '{"a": 1}, "b": 2', "1}", "1,"]
+    assert silver.raw_load(_lines(spark, broken)).count() == 0
+    whole = [' {"a": [1, "]"], "a": 2} ', '"]"', "null", "[]"]
+    raw = silver.raw_load(_lines(spark, whole)).select(F.to_json("v").alias("v"))
+    assert [r.v for r in raw.collect()] == ['{"a":2}', '"]"', "null", "[]"]
+
+
+def test_a_line_is_parsed_once(spark):
+    plan = silver.raw_load(_lines(spark, [_msg(["a.example"])]))._jdf.queryExecution()
+    assert plan.optimizedPlan().toString().lower().count("parsejson(") == 1
+
+
 def test_quarantine_reasons(spark):
     lines = _lines(spark, ["", "garbage", "[1,2,3]", _msg([]), _msg(...), _msg(["a.example"])])
     got = sorted(r.reason for r in silver.raw_quarantine(lines).collect())
