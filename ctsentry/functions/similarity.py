@@ -123,10 +123,11 @@ def _jaro_winkler_batch(s, u):
 
 
 def jaro_winkler_batched(s: Column, u: Column) -> Column:
-    """Jaro-Winkler over Arrow batches. Used where every pair is scored (the
-    per-pair reports), where it measured about six times faster than the
-    higher-order-function form; the alert path prunes pairs first and keeps
-    the JVM expression."""
+    """Jaro-Winkler over Arrow batches, each different pair of a batch computed once.
+
+    Measured several times faster than the expression above, also where few pairs
+    are left to score, so all scoring uses it.
+    """
     pickle_by_value(__name__)
     udf = F.pandas_udf(_jaro_winkler_batch, "int")
     return udf(s, u)

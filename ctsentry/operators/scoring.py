@@ -17,20 +17,13 @@ from pyspark.sql import functions as F
 from ctsentry.config import DEFAULT_SETTINGS, ScoringConfig, Settings
 from ctsentry.functions import text
 from ctsentry.functions.dimensions import array_literal
-from ctsentry.functions.similarity import edit_distance, jaro_winkler, jaro_winkler_batched
+from ctsentry.functions.once import computed_once
+from ctsentry.functions.similarity import edit_distance, jaro_winkler_batched
 from ctsentry.functions.sqltext import jaro_winkler_sql, levenshtein_sql
 from ctsentry.operators.silver import SILVER_CTES
 from ctsentry.operators.whitelist import LEGIT_CTES
 
 
-def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add columns through a one-row generator, so that later filters which
-    Catalyst pushes down refer to the generated values instead of inlining
-    (and recomputing) expensive expressions such as Jaro-Winkler."""
-    packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
-    return df.select("*", F.inline(packed))
-
-
 def brand_literal(brands: DataFrame) -> Column:
     rows = brands.select("brand_name", "brand_token").collect()
     return array_literal([r.asDict() for r in rows],
@@ -156,7 +149,7 @@ def alerts(kept: DataFrame, brands: DataFrame, terms: DataFrame,
         pairs = pairs.filter(F.col("contains_brand") | near)
     pairs = computed_once(pairs, {
         "edit_dist": edit_distance(F.col("sld_norm"), F.col("brand_token")),
-        "jw_sim": jaro_winkler("sld_norm", "brand_token"),
+        "jw_sim": jaro_winkler_batched(F.col("sld_norm"), F.col("brand_token")),
     })
     scored = _finish(pairs, cfg).filter(F.col("_passes"))
     stamp = scored_at if scored_at is not None else F.current_timestamp()

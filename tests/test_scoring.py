@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import parts, score
+from ctsentry import schemas
 from ctsentry.functions.similarity import jaro_winkler, jaro_winkler_value
 from ctsentry.operators import scoring, silver, triage
 
@@ -134,3 +135,16 @@ def test_combo_term_matches_inside_words(spark):
 def test_silver_fold_keeps_hyphen_and_underscore(spark):
     df = spark.createDataFrame([("cred1t_s0lane-rn",)], "registered_sld string")
     assert silver.homoglyph_fold(df).first().sld_norm == "credlt_solane-m"
+
+
+def test_alerts_are_compared_in_batches(spark):
+    # Made-up name for the test.
+    brands = spark.createDataFrame([("Fintaro", "fintaro", [], [])], schemas.BRANDS)
+    terms = spark.createDataFrame([("login",)], schemas.COMBO_TERMS)
+    row = spark.createDataFrame([("login.fintrao.com", "fintrao", "fintrao", "com")],
+                                "domain string, registered_sld string, sld_norm string, tld string")
+    row = row.select("*", *[F.lit(None).cast(schemas.SILVER[c].dataType).alias(c) for c in (
+        "cert_sha256", "issuer", "seen_at", "not_before")])
+    alerts = scoring.alerts(row, brands, terms)
+    assert "ArrowEvalPython" in alerts._jdf.queryExecution().executedPlan().toString()
+    assert [(r.edit_dist, r.jw_sim, r.threat_score) for r in alerts.collect()] == [(2, 97, 70)]
