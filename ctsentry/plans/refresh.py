@@ -1,6 +1,7 @@
 """Keeping a stored alert table equal to scoring over all of SILVER.
 
-The table lies in buckets by certificate and name. For each bucket it is recorded
+The table lies in buckets by the day a name was seen, since new rows are mostly of new
+days and then leave the buckets of earlier days as they are. For each bucket it is recorded
 what SILVER rows it was scored from, as their number and the sum of their hashes. A
 refresh reads SILVER once to compare these, and scores only the buckets that differ:
 those with new rows, however late they were committed, and those that lost or changed
@@ -30,7 +31,9 @@ KEYS = ["cert_sha256", "domain", "brand_name"]
 
 
 def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.coalesce("cert_sha256", F.lit("")), "domain"), buckets).cast("int")
+    """Days in a row lie in different buckets; rows without a time share the first one."""
+    day = F.date_diff(F.to_date("seen_at"), F.lit("1970-01-01").cast("date"))
+    return F.coalesce(F.pmod(day, F.lit(buckets)), F.lit(0)).cast("int")
 
 
 def _row_hash() -> Column:

@@ -41,6 +41,25 @@ def test_late_and_removed_rows(spark, sf001, tmp_path):
     assert not batches.exists(spark, f"{store}/alerts-4")  # nothing had changed
 
 
+def test_rows_of_a_new_day_leave_earlier_days_alone(spark, tmp_path):
+    # Made-up brand and names for the test.
+    brands = spark.createDataFrame([("Fintaro", "fintaro", [], [])], schemas.BRANDS)
+    terms = spark.createDataFrame([("login",)], schemas.COMBO_TERMS)
+    rows = spark.range(400).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("cert_sha256"),
+        F.concat(F.lit("login"), "id", F.lit(".fintaro.net")).alias("domain"),
+        F.lit("fintaro").alias("registered_sld"), F.lit("fintaro").alias("sld_norm"),
+        F.timestamp_add("DAY", (F.col("id") / 100).cast("int"),
+                        F.lit("2026-08-30 12:00:00").cast("timestamp_ntz")).alias("seen_at"))
+    rows = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(
+        f.dataType).alias(f.name) for f in schemas.SILVER])
+    store = str(tmp_path / "alerts")
+    refresh.refresh_alerts(spark, store, rows.filter("seen_at < '2026-09-02'"), brands, terms)
+    whole = refresh.refresh_alerts(spark, store, rows, brands, terms)
+    assert _same(whole, _scored(rows, brands, terms)) and whole.count() == 400
+    assert spark.read.parquet(f"{store}/alerts-2").count() == 100  # only the new day was scored
+
+
 def test_retractions_have_reasons(spark, tmp_path):
     # Made-up brands, terms and names for the test.
     before = [("Kestrel Pay", "kestrelpay", ["kestrelpay.com"]), ("Fintaro", "fintaro", []),
